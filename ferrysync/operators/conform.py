@@ -30,12 +30,14 @@ def convert(column: Column, source: DataType, target: DataType) -> Column:
     return column.try_cast(target)
 
 
-def conform(df: DataFrame, spec: TargetSpec, fill_defaults: bool = True) -> DataFrame:
+def conform(df: DataFrame, spec: TargetSpec, fill_defaults: bool = True,
+            keep: list[str] | None = None) -> DataFrame:
     """Rows in target column order and types, with a ``_reason`` for bad values.
 
     Target columns the source does not supply take their declared default (or
     NULL); generated columns are left out for the target to fill. An existing
-    ``_reason`` is kept when already set.
+    ``_reason`` is kept when already set, and ``keep`` names helper columns
+    carried through unchanged.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     out, bad = [], []
@@ -58,4 +60,4 @@ def conform(df: DataFrame, spec: TargetSpec, fill_defaults: bool = True) -> Data
         reason = F.when(any_bad, F.lit("bad_type")).otherwise(reason)
     if REASON in df.columns:
         reason = F.coalesce(F.col(REASON), reason)
-    return df.select(*out, reason.alias(REASON))
+    return df.select(*out, *(keep or []), reason.alias(REASON))

@@ -73,6 +73,13 @@ def replace_survivors(incoming: DataFrame, keys: tuple[UniqueKey, ...]) -> DataF
     later row deletes it exactly when they share a key (NULLs never collide).
     """
     cols = incoming.columns
+    if len(keys) == 1:
+        # One key: the latest row per key value, reduced map-side.
+        kc = key_column(keys[0])
+        row = F.struct(*[F.col(f"`{c}`") for c in cols])
+        latest = (incoming.where(F.col(kc).isNotNull()).groupBy(kc)
+                  .agg(F.max_by(row, F.col(ORD)).alias("_r")).select("_r.*"))
+        return latest.unionByName(incoming.where(F.col(kc).isNull()))
     flagged, survives = _flag_group_extreme(incoming, keys, F.max)
     return _drop_helpers(flagged.where(survives), cols)
 

@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 from ..operators.conform import conform
 from ..operators.constraints import REASON, TargetSpec, key_column, violation_reason, with_key_values
 from ..operators.keyed import ORD, admit_inserts, evict, replace_survivors, with_order
-from ..operators.mapping import (MappingError, apply_wildcard, check_widths, is_wildcard,
-                                 match_target_names)
+from ..operators.mapping import (MappingError, check_widths, is_wildcard, match_target_names,
+                                 resolve_wildcard)
 from ..operators.quality import ErrorLimit
 from ..operators.update import apply_updates
 from ..sources.files import TableCatalog
@@ -102,8 +102,8 @@ class JobFailed(RuntimeError):
     pass
 
 
-def map_to_target(df: DataFrame, writer_columns, target_columns: list[str]) -> tuple[DataFrame, str]:
-    """Source columns renamed to target columns; fails before any write.
+def column_pairs(source_columns: list[str], writer_columns, target_columns: list[str]) -> tuple[list[tuple[str, str]], str]:
+    """(source column, target column) pairs of a job; fails before any write.
 
     A writer list of ``*`` (or none) inherits the reader's names: they map by
     name when the target has them all, else by position when widths agree.
@@ -111,27 +111,43 @@ def map_to_target(df: DataFrame, writer_columns, target_columns: list[str]) -> t
     ignoring letter case.
     """
     if is_wildcard(writer_columns):
-        from ..operators.mapping import resolve_wildcard
-        how = resolve_wildcard(df.columns, target_columns)
-        return apply_wildcard(df, target_columns), how
-    check_widths(df.columns, list(writer_columns))
+        how = resolve_wildcard(source_columns, target_columns)
+        if how == "by_position":
+            return list(zip(source_columns, target_columns)), how
+        by_lower = {c.lower(): c for c in source_columns}
+        return [(by_lower[t.lower()], t) for t in target_columns if t.lower() in by_lower], how
+    check_widths(source_columns, list(writer_columns))
     names = match_target_names(list(writer_columns), target_columns)
-    return df.toDF(*names), "by_position"
+    return list(zip(source_columns, names)), "by_position"
+
+
+def map_to_target(df: DataFrame, writer_columns, target_columns: list[str]) -> tuple[DataFrame, str]:
+    """Source rows renamed to target columns, carrying any helper columns along."""
+    data = [c for c in df.columns if not c.startswith("_")]
+    pairs, how = column_pairs(data, writer_columns, target_columns)
+    helpers = [c for c in df.columns if c.startswith("_")]
+    return df.select(*[F.col(f"`{s}`").alias(t) for s, t in pairs], *helpers), how
 
 
 def prepare(source: DataFrame, job: SyncJob, spec: TargetSpec) -> tuple[DataFrame, str]:
-    """Mapped, conformed rows with ``_reason`` and ``_ord``, still lazy."""
+    """Mapped, conformed rows with ``_reason`` and ``_ord``, still lazy.
+
+    A source that already carries ``_ord`` (an order the reader knows but
+    does not deliver as a column) keeps it.
+    """
     mapped, how = map_to_target(source, job.writer.columns, spec.columns)
     mode = job.writer.write_mode
-    supplied = mapped.columns
-    conformed = conform(mapped, spec, fill_defaults=(mode != "update"))
+    carried = mapped.select(ORD) if ORD in mapped.columns else None
+    conformed = conform(mapped, spec, fill_defaults=(mode != "update"), keep=[ORD] if carried else [])
     if mode != "update":
         conformed = conformed.withColumn(
             REASON, F.coalesce(F.col(REASON), violation_reason(spec, conformed.columns)))
+    if carried is not None:
+        return conformed, how
     order_by = job.order_by or ([k for k in spec.primary().columns] if spec.primary() else [])
     order_by = [c for c in order_by if c in conformed.columns]
     if not order_by:
-        conformed = with_order(conformed, [c for c in supplied if c in conformed.columns][:1], False)
+        conformed = with_order(conformed, [c for c in mapped.columns if c in conformed.columns][:1], False)
     else:
         conformed = with_order(conformed, order_by, job.order_unique)
     return conformed, how

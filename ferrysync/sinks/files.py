@@ -117,12 +117,26 @@ class FileTarget:
         return self.read().count()
 
     # -- writing --------------------------------------------------------
+    def _ordered(self, df: DataFrame) -> DataFrame:
+        """Rows in target column order; generated columns filled with fresh ids.
+
+        A generated id is the live maximum plus a distinct positive offset, so
+        it never repeats an existing id.
+        """
+        for name in self.spec.generated:
+            if name not in df.columns:
+                df = df.withColumn(name, F.lit(None).cast("bigint"))
+            if not df.where(F.col(name).isNull()).take(1):
+                continue
+            start = (self.read().agg(F.max(name)).first()[0] or 0) + 1
+            df = df.withColumn(name, F.coalesce(F.col(name), F.lit(start) + F.monotonically_increasing_id()))
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.spec.schema.fields])
+
     def commit(self, df: DataFrame) -> str:
         """Write ``df`` as the next version; it is live once the write commits."""
+        ordered = self._ordered(df)
         _, highest = self._numbers()
         out = f"{self.path}/v{highest + 1:06d}"
-        ordered = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                              for f in self.spec.schema.fields])
         ordered.write.format(self.fmt).options(**self._options(self.fmt)).mode("errorifexists").save(out)
         return out
 
@@ -132,9 +146,8 @@ class FileTarget:
         _, highest = self._numbers()
         out = f"{self.path}/v{highest + 1:06d}"
         fs.mkdirs(self.spark, self.path)
+        ordered = self._ordered(df)
         fs.write_text(self.spark, f"{out}.includes", "\n".join(included) + "\n", overwrite=True)
-        ordered = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                              for f in self.spec.schema.fields])
         ordered.write.format(self.fmt).options(**self._options(self.fmt)).mode("errorifexists").save(out)
         return out
 
