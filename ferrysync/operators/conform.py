@@ -35,7 +35,7 @@ def conform(df: DataFrame, spec: TargetSpec, fill_defaults: bool = True,
     """Rows in target column order and types, with a ``_reason`` for bad values.
 
     Target columns the source does not supply take their declared default (or
-    NULL); generated columns are left out for the target to fill. An existing
+    NULL; a callable default builds a column, such as the current time); generated columns are left out for the target to fill. An existing
     ``_reason`` is kept when already set, and ``keep`` names helper columns
     carried through unchanged.
     """
@@ -51,7 +51,8 @@ def conform(df: DataFrame, spec: TargetSpec, fill_defaults: bool = True,
             continue
         elif fill_defaults:
             default = spec.defaults.get(name)
-            out.append(F.lit(default).cast(field.dataType).alias(name))
+            value = default() if callable(default) else F.lit(default)
+            out.append(value.cast(field.dataType).alias(name))
     reason = F.lit(None).cast("string")
     if bad:
         any_bad = bad[0]

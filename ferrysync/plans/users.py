@@ -11,6 +11,8 @@ Targets are file targets that start from the existing target table in place
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,8 +55,7 @@ def users_job(mode: str, limit: ErrorLimit = NO_LIMIT, where: str | None = None,
 
 
 def _run(spark, tables_dir, job, target, source=None) -> SyncReport:
-    rejects = f"{target.path}/_rejects"
-    job.rejects_dir = rejects
+    job.rejects_dir = f"{target.path}/_rejects/run-{uuid.uuid4().hex[:12]}"
     return run_sync(spark, job, source if source is not None else TableCatalog(spark, tables_dir), target)
 
 
@@ -274,7 +275,8 @@ def users_backup_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Target of the three-column reload: it assigns ids and fills the rest by default.
 GENERATED_ID_TARGET = TargetSpec(
     USERS_SCHEMA, (UniqueKey(("username",), True), UniqueKey(("email",), True)), USERS_NOT_NULL,
-    USERS_MAX_LENGTH, defaults={"status": 1}, generated=("id",))
+    USERS_MAX_LENGTH, defaults={"status": 1, "created_at": F.localtimestamp, "updated_at": F.localtimestamp},
+    generated=("id",))
 
 
 def users_incremental_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
