@@ -175,6 +175,9 @@ def rerun_is_noop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(first.count(), second.count(), changed)], schema)
 
 
+LIMIT_BREACH_KEEPS_TARGET_SQL = f"SELECT * FROM {TARGET_TABLE}"
+
+
 def limit_breach_keeps_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A replace load whose rejects breach the limit leaves the target as it was."""
     report, target = replace_load(spark, tables_dir, limit=SAMPLE_LIMIT)
@@ -229,6 +232,13 @@ def users_reload_by_key_range(spark: SparkSession, tables_dir: str) -> DataFrame
     return reload_replace(spark, tables_dir, source=source)[0].to_df(spark, RELOAD_COLUMNS)
 
 
+EMPTY_SOURCE_RELOAD_SQL = f"""
+SELECT 'succeeded' AS outcome, CAST(0 AS BIGINT) AS source_rows, CAST(0 AS BIGINT) AS rejected,
+       CAST(0 AS BIGINT) AS written, count(*) AS target_before, CAST(0 AS BIGINT) AS target_rows
+FROM {TARGET_TABLE}
+"""
+
+
 def empty_source_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reload whose filter selects nothing still truncates and finishes cleanly."""
     report, _ = reload_replace(spark, tables_dir, where="created_at < '2000-01-01 00:00:00'")
@@ -245,6 +255,12 @@ FAILING_PRE = [f"select count(*) from {TARGET_TABLE}", "delete from no_such_tabl
                f"truncate table {TARGET_TABLE}"]
 
 
+HOOK_FAILURE_ABORTS_SQL = f"""
+SELECT 'failed' AS outcome, 2 AS statements_run, false AS truncated, CAST(0 AS BIGINT) AS written,
+       false AS post_run, count(*) AS target_rows FROM {TARGET_TABLE}
+"""
+
+
 def hook_failure_aborts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A failing pre-load statement stops the job: nothing after it runs."""
     report, target = replace_load(spark, tables_dir, pre=FAILING_PRE, post=RELOAD_POST)
@@ -265,6 +281,20 @@ def pre_sql_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
 BACKUP_COLUMNS = ["outcome", "source_rows", "rejected", "written", "target_rows"]
 
 
+# Backup copy: a row is refused for a NULL in a NOT NULL column, an over-long
+# value or a repeated id; any refusal fails the whole job under the limit.
+USERS_BACKUP_INSERT_SQL = """
+WITH r AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE username IS NULL OR email IS NULL OR password IS NULL OR created_at IS NULL OR updated_at IS NULL OR length(username) > 50 OR length(email) > 100 OR length(password) > 255 OR length(full_name) > 100 OR length(phone) > 20 OR id IN (SELECT id FROM app_users GROUP BY id HAVING count(*) > 1))
+           AS rejected
+  FROM app_users)
+SELECT CASE WHEN rejected > 0 THEN 'failed' ELSE 'succeeded' END AS outcome, n AS source_rows, rejected,
+       CASE WHEN rejected > 0 THEN 0 ELSE n END AS written, CASE WHEN rejected > 0 THEN 0 ELSE n END AS target_rows
+FROM r
+"""
+
+
 def users_backup_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy every user by wildcard into an empty backup table, allowing no rejects."""
     target = empty_target(spark, "users-backup", USERS_BACKUP, name="users_backup")
@@ -313,6 +343,23 @@ def update_load(spark: SparkSession, tables_dir: str, target: FileTarget | None
     return _run(spark, tables_dir, job, target), target
 
 
+WRITE_UPDATE_SQL = """
+WITH j AS (
+  SELECT t.*, s.id AS sid, s.full_name AS s_full_name, s.phone AS s_phone, s.status AS s_status,
+         s.updated_at AS s_updated_at,
+         s.id IS NOT NULL AND s.updated_at IS NOT NULL AND coalesce(length(s.phone) <= 20, true)
+           AND coalesce(length(s.full_name) <= 100, true) AS ok
+  FROM app_users_target t LEFT JOIN app_users s ON s.id = t.id)
+SELECT id, username, email, password,
+       CASE WHEN ok THEN s_full_name ELSE full_name END AS full_name,
+       CASE WHEN ok THEN s_phone ELSE phone END AS phone,
+       CASE WHEN ok THEN s_status ELSE status END AS status,
+       created_at,
+       CASE WHEN ok THEN s_updated_at ELSE updated_at END AS updated_at
+FROM j
+"""
+
+
 def write_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Update mode keyed on id: matched rows change only in the listed columns."""
     report, target = update_load(spark, tables_dir)
