@@ -203,3 +203,20 @@ def cons_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     if report.outcome != "succeeded":
         raise RuntimeError(f"account resume failed: {report.reason}")
     return target.read().select(*KEPT_COLUMNS)
+
+
+POST_SQL_PURGE_SQL = f"""
+SELECT cons_id, org_no FROM cons_accounts WHERE (left(org_no, 5) = '{PURGED_REGION}') IS NOT TRUE
+"""
+
+
+def post_sql_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the whole extract to a key-less target, then purge one region after the load."""
+    target = file_target(spark, "cons-purge", TargetSpec(CONS_SCHEMA), name=CONS_TARGET_NAME)
+    job = SyncJob(reader=ReaderSpec(table="cons_accounts", columns=["*"]),
+                  writer=WriterSpec(columns=["*"], write_mode="insert", post_sql=[PURGE_STATEMENT]),
+                  error_limit=ErrorLimit(0, 0.0))
+    report = run_sync(spark, job, TableCatalog(spark, tables_dir), target)
+    if report.outcome != "succeeded":
+        raise RuntimeError(f"account load failed: {report.reason}")
+    return target.read().select("cons_id", "org_no")
