@@ -27,21 +27,31 @@ ORD = "_ord"
 BROADCAST_KEYS = 2_000_000
 
 
-def with_order(df: DataFrame, order_by: list[str], unique: bool) -> DataFrame:
-    """Add ``_ord``: the order columns, made unique when they are not.
+def with_order(df: DataFrame, order_by: list[str], unique: bool, row_ids: bool = False) -> DataFrame:
+    """Add ``_ord``: the order columns, with ties broken on the remaining columns.
 
     When the order columns are declared unique (a primary key), ``_ord`` is
     just their value. Otherwise ties break on the remaining columns in table
-    order and finally on a row id; callers must materialize the result
+    order, so only exact repeats tie. ``row_ids`` adds a row id as the last
+    part to separate even those; callers must then materialize the result
     (checkpoint) before relying on it, as row ids depend on partitioning.
     """
     if unique and len(order_by) == 1:
         return df.withColumn(ORD, F.col(order_by[0]))
     rest = [c for c in df.columns if c not in order_by and not c.startswith("_")]
-    parts = [F.col(c) for c in order_by + rest] + [F.monotonically_increasing_id()]
+    parts = [F.col(f"`{c}`") for c in order_by + rest]
+    if row_ids:
+        parts.append(F.monotonically_increasing_id())
     return df.withColumn(ORD, F.struct(*parts))
 
 
+def needs_row_ids(mode: str, keys: tuple[UniqueKey, ...], order_unique: bool) -> bool:
+    """Whether exact repeats must be told apart: only when several keys are compared row to row."""
+    if order_unique or not keys:
+        return False
+    return mode == "insert" or (mode == "replace" and len(keys) > 1)
+
+
 def _all(conditions: list[Column]) -> Column:
     out = F.lit(True)
     for c in conditions:

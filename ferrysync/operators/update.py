@@ -22,8 +22,12 @@ from .keyed import ORD
 
 
 def apply_updates(target: DataFrame, incoming: DataFrame, key_cols: list[str],
-                  spec: TargetSpec) -> tuple[DataFrame, DataFrame]:
-    """(new target, rejected incoming rows with ``_reason``)."""
+                  spec: TargetSpec) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(new target, rejected incoming rows with ``_reason``, winning update per key).
+
+    The winning updates hold the key and listed columns; a database target
+    can merge them in place instead of taking the whole new target.
+    """
     listed = [c for c in incoming.columns if c not in key_cols and not c.startswith("_")]
     others = [c for c in target.columns if c not in key_cols and c not in listed]
     renamed = incoming.select(*key_cols, ORD, *[F.col(c).alias(f"_u_{c}") for c in listed])
@@ -54,4 +58,5 @@ def apply_updates(target: DataFrame, incoming: DataFrame, key_cols: list[str],
                 .select(*[c for c in bad_cols if c in would_be.columns], REASON)
                 .unionByName(new_rows.where(F.col(REASON).isNotNull())
                              .select(*[c for c in bad_cols if c in new_rows.columns], REASON)))
-    return updated, rejected
+    changes = winners.select(*key_cols, *[F.col(f"_u_{c}").alias(c) for c in listed])
+    return updated, rejected, changes

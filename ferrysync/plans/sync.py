@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from ..operators.conform import conform
 from ..operators.constraints import REASON, TargetSpec, key_column, violation_reason, with_key_values
-from ..operators.keyed import ORD, admit_inserts, evict, replace_survivors, with_order
+from ..operators.keyed import ORD, admit_inserts, evict, needs_row_ids, replace_survivors, with_order
 from ..operators.mapping import (MappingError, check_widths, is_wildcard, match_target_names,
                                  resolve_wildcard)
 from ..operators.quality import ErrorLimit
@@ -146,10 +146,9 @@ def prepare(source: DataFrame, job: SyncJob, spec: TargetSpec) -> tuple[DataFram
         return conformed, how
     order_by = job.order_by or ([k for k in spec.primary().columns] if spec.primary() else [])
     order_by = [c for c in order_by if c in conformed.columns]
-    if not order_by:
-        conformed = with_order(conformed, [c for c in mapped.columns if c in conformed.columns][:1], False)
-    else:
-        conformed = with_order(conformed, order_by, job.order_unique)
+    unique = job.order_unique and bool(order_by)
+    row_ids = needs_row_ids(mode, spec.keys, unique)
+    conformed = with_order(conformed, order_by, unique, row_ids)
     return conformed, how
 
 
@@ -179,7 +178,9 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
     except Exception as exc:
         report.target_rows = report.target_before
         return _fail(report, f"source: {exc}")
-    if job.snapshot or not job.order_unique:
+    if job.snapshot or needs_row_ids(mode, spec.keys, job.order_unique):
+        # Row ids depend on partitioning, and a snapshot must not change
+        # between the count and the write: materialize once.
         tagged = tagged.checkpoint()
 
     counts = tagged.agg(F.count(F.lit(1)).alias("n"),
@@ -202,7 +203,11 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
     keys = spec.keys
     current = target.read()
     try:
-        if mode == "insert":
+        if mode == "insert" and not keys:
+            target.append(valid.select(*[c for c in spec.columns if c in valid.columns]))
+            report.written = report.source_rows - report.rejected
+            report.accepted = valid
+        elif mode == "insert":
             cand = with_key_values(valid, keys)
             accepted, dups = admit_inserts(cand, keys, with_key_values(current, keys) if keys else None)
             dups = dups.withColumn(REASON, F.lit("duplicate"))
@@ -222,13 +227,16 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
             survivors = replace_survivors(cand, keys) if keys else cand
             kept = evict(with_key_values(current, keys), cand, keys) if keys else current
             cols = [c for c in spec.columns if c not in spec.generated or c in cand.columns]
-            target.commit(kept.select(*cols).unionByName(survivors.select(*cols), allowMissingColumns=True))
+            if hasattr(target, "apply_replace"):
+                target.apply_replace(cand, survivors, keys)
+            else:
+                target.commit(kept.select(*cols).unionByName(survivors.select(*cols), allowMissingColumns=True))
             report.written = report.source_rows - report.rejected
             report.accepted = valid
         else:
             key_cols = job.writer.update_key or list(spec.primary().columns)
-            new_target, bad = apply_updates(current, valid, key_cols, spec)
-            new_target = new_target.checkpoint()
+            new_target, bad, changes = apply_updates(current, valid, key_cols, spec)
+            new_target = new_target.checkpoint() if not hasattr(target, "apply_update") else new_target
             bad = bad.checkpoint()
             n_bad = bad.count()
             report.rejected += n_bad
@@ -238,7 +246,10 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
                 _record_rejects(job, report)
                 report.target_rows = target.count()
                 return _fail(report, "error limit exceeded")
-            target.commit(new_target)
+            if hasattr(target, "apply_update"):
+                target.apply_update(changes, key_cols)
+            else:
+                target.commit(new_target)
             report.written = written
     except Exception as exc:
         report.target_rows = target.count()
