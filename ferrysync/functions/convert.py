@@ -32,3 +32,19 @@ def timestamp_to_text(column: Column) -> Column:
 def text_to_bytes(column: Column) -> Column:
     """UTF-8 bytes of a text value."""
     return F.encode(column, "UTF-8")
+
+
+def text_from_bytes(df, columns: list[str]):
+    """Decode byte-valued columns to text; rows holding bytes that are not UTF-8 get ``_reason``.
+
+    Valid bytes decode to exactly the characters they encode (no
+    normalization, no trimming); invalid ones are reported with the reason
+    ``not_text`` rather than replaced.
+    """
+    decoded = df.select(*[bytes_to_text(F.col(c)).alias(c) if c in columns else F.col(c) for c in df.columns],
+                        *[is_text(F.col(c)).alias(f"_ok_{c}") for c in columns])
+    bad = F.lit(False)
+    for c in columns:
+        bad = bad | ~F.coalesce(F.col(f"_ok_{c}"), F.lit(True))
+    return (decoded.withColumn("_reason", F.when(bad, F.lit("not_text")))
+            .drop(*[f"_ok_{c}" for c in columns]))
