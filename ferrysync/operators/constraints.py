@@ -23,11 +23,13 @@ class UniqueKey:
     """A unique key over one or more columns.
 
     ``fold_case`` compares text after lower-casing, as a case-insensitive
-    collation does. A key value with any NULL part never collides.
+    collation does. A key value with any NULL part never collides, unless
+    ``nulls_distinct`` is off: then NULL parts compare equal, as grouping does.
     """
 
     columns: tuple[str, ...]
     fold_case: bool = False
+    nulls_distinct: bool = True
 
     @property
     def name(self) -> str:
@@ -35,6 +37,8 @@ class UniqueKey:
 
     def value(self) -> Column:
         parts = [F.lower(F.col(c)) if self.fold_case else F.col(c) for c in self.columns]
+        if not self.nulls_distinct:
+            return F.struct(*parts)
         if len(parts) == 1:
             return parts[0]
         all_present = F.lit(True)

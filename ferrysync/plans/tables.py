@@ -63,7 +63,8 @@ LINEITEM_SCHEMA = T.StructType([
     T.StructField("l_shipdate", T.TimestampNTZType()),
 ])
 
-LINEITEM_TARGET = TargetSpec(LINEITEM_SCHEMA, (UniqueKey(("l_orderkey", "l_linenumber")),))
+# Line items: one row per (order, line number); a NULL part counts as a value.
+LINEITEM_TARGET = TargetSpec(LINEITEM_SCHEMA, (UniqueKey(("l_orderkey", "l_linenumber"), nulls_distinct=False),))
 
 
 def file_target(spark: SparkSession, label: str, spec: TargetSpec, name: str,
