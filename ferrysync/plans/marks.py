@@ -154,3 +154,23 @@ def incremental_rounds_until_empty(spark: SparkSession, tables_dir: str, round_s
     loaded = target.count()
     return spark.createDataFrame([(rounds, loaded, mark if loaded else None)],
                                  "rounds bigint, rows_loaded bigint, final_mark bigint")
+
+
+EVENTS_INCREMENTAL_FEED_SQL = f"""
+SELECT e.* FROM events e
+WHERE e.event_id > coalesce((SELECT max(CAST(mark_value AS BIGINT)) FROM ({LATEST_MARKS_SQL})
+                             WHERE job_name = 'events_feed' AND mark_column = 'event_id'), -1)
+"""
+
+
+def events_incremental_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append events after the feed's last successful event_id mark; save the next mark after the write."""
+    events = read_table(spark, tables_dir, "events")
+    store = marks_store(spark, tables_dir, "events-marks")
+    mark = parse_mark(store.latest("events_feed", "event_id"), "int")
+    rows, upper = newer_than(events, "event_id", mark)
+    target = FileTarget(spark, new_work_dir(spark, "events-feed"), TargetSpec(events.schema), name="events_copy")
+    target.append(rows)
+    if upper is not None and upper != mark:
+        store.save("events_feed", "event_id", upper)
+    return target.read()

@@ -366,3 +366,9 @@ def write_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     _require(report, "update load")
     return target.read()
 
+
+
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the insert load refused, counted per reason: the operator's first look at a failed load."""
+    report, _ = insert_load(spark, tables_dir)
+    return report.rejects.groupBy(F.col(REASON).alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
