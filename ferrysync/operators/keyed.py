@@ -24,7 +24,7 @@ ORD = "_ord"
 
 # Up to this many key values, a per-round lookup side is broadcast; above it
 # the join shuffles and adaptive execution splits any skewed partition.
-BROADCAST_KEYS = 2_000_000
+BROADCAST_KEYS = 100_000
 
 
 def with_order(df: DataFrame, order_by: list[str], unique: bool, row_ids: bool = False) -> DataFrame:
@@ -141,36 +141,56 @@ def admit_inserts(candidates: DataFrame, keys: tuple[UniqueKey, ...], target: Da
     is computed exactly in rounds: a row whose ``_ord`` is the least among the
     undecided rows of every one of its key groups is accepted, and undecided
     rows sharing a key with it are refused. Each round decides at least the
-    least undecided row; in practice a few rounds decide everything, since
-    only rows that share keys with each other take part after the first.
+    least undecided row.
+
+    Only rows holding a key value that another candidate also holds take part
+    in the rounds; those values are found with map-side combined counts, and
+    every other row not in the target is accepted at once.
     """
     cols = candidates.columns
-    free = candidates
+    marked, in_target = candidates, []
     if target is not None:
         for k in keys:
             kc = key_column(k)
-            taken = target.where(F.col(kc).isNotNull()).select(kc).distinct()
-            free = free.join(taken, kc, "left_anti")
-    free = checkpoint(free)
-
-    # Rows that share no key with any other free row are accepted outright.
-    flags = []
-    marked = free
-    for k in keys:
+            flag = f"_t_{k.name}"
+            taken = target.where(F.col(kc).isNotNull()).select(kc).distinct().withColumn(flag, F.lit(True))
+            marked = marked.join(taken, kc, "left")
+            in_target.append(F.col(flag).isNotNull())
+    hit = _any(in_target)
+    # One materialized pass: every later step reads these rows, not the source.
+    marked = checkpoint(marked.select(*cols, hit.alias("_in_target")))
+    free = marked.where(~F.col("_in_target")).select(*cols)
+    target_dups = marked.where(F.col("_in_target")).select(*cols)
+
+    # Key values held by more than one free row, for all keys in one
+    # aggregation (values compared as text, structs as JSON).
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(k.name).alias("_key"), _as_text(F.col(key_column(k))).alias("_value")) for k in keys]))
+    counts = (free.select(stacked.alias("_kv")).select("_kv.*").where(F.col("_value").isNotNull())
+              .groupBy("_key", "_value").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1))
+    counts = checkpoint(counts.select("_key", "_value"))
+    sizes = {r["_key"]: r["n"] for r in counts.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).collect()}
+    shared = [(k, counts.where(F.col("_key") == k.name).select(F.col("_value").alias("_v")), sizes[k.name])
+              for k in keys if sizes.get(k.name)]
+    if not shared:
+        return free, target_dups
+
+    flagged, conflicts = free, []
+    for k, values, n in shared:
         kc = key_column(k)
-        flag = f"_solo_{k.name}"
-        solo = (free.where(F.col(kc).isNotNull()).groupBy(kc)
-                .agg(F.min(ORD).alias(ORD), F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") == 1).select(kc, ORD).withColumn(flag, F.lit(True)))
-        marked = marked.join(solo, [kc, ORD], "left")
-        flags.append(F.col(kc).isNull() | F.col(flag).isNotNull())
-    marked = checkpoint(marked.withColumn("_solo", _all(flags)))
-    accepted_parts = [marked.where("_solo").select(*cols)]
-    remaining = checkpoint(marked.where(~F.col("_solo")).select(*cols))
-
+        flag = f"_s_{k.name}"
+        lookup = values.withColumn(flag, F.lit(True))
+        lookup = F.broadcast(lookup) if n <= BROADCAST_KEYS else lookup
+        flagged = flagged.join(lookup, _as_text(F.col(kc)) == F.col("_v"), "left").drop("_v")
+        conflicts.append(F.col(flag).isNotNull())
+    in_conflict = _any(conflicts)
+    accepted_parts = [flagged.where(~in_conflict).select(*cols)]
+    conflicting = checkpoint(flagged.where(in_conflict).select(*cols))
+
+    remaining = conflicting
     while remaining.take(1):
-        flagged, least = _flag_group_extreme(remaining, keys, F.min)
-        winners = checkpoint(flagged.where(least).select(*cols))
+        ranked, least = _flag_group_extreme(remaining, keys, F.min)
+        winners = checkpoint(ranked.where(least).select(*cols))
         accepted_parts.append(winners)
         n_winners = winners.count()
         rest = remaining.join(winners.select(ORD), ORD, "left_anti")
@@ -185,7 +205,20 @@ def admit_inserts(candidates: DataFrame, keys: tuple[UniqueKey, ...], target: Da
     accepted = accepted_parts[0]
     for part in accepted_parts[1:]:
         accepted = accepted.unionByName(part)
-    duplicates = free.join(accepted.select(ORD), ORD, "left_anti")
-    if target is not None:
-        duplicates = candidates.join(accepted.select(ORD), ORD, "left_anti")
-    return accepted, duplicates
+    won_all = accepted_parts[1]
+    for part in accepted_parts[2:]:
+        won_all = won_all.unionByName(part)
+    lost = conflicting.join(won_all.select(ORD), ORD, "left_anti")
+    return accepted, target_dups.unionByName(lost)
+
+
+def _as_text(column: Column) -> Column:
+    """A key value as comparable text: structs as JSON, everything else cast."""
+    return F.when(column.isNotNull(), F.to_json(F.struct(column.alias("v"))))
+
+
+def _any(conditions: list[Column]) -> Column:
+    out = F.lit(False)
+    for c in conditions:
+        out = out | c
+    return out

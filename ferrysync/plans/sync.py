@@ -225,7 +225,10 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
         elif mode == "replace":
             cand = with_key_values(valid, keys)
             survivors = replace_survivors(cand, keys) if keys else cand
-            kept = evict(with_key_values(current, keys), cand, keys) if keys else current
+            # With one key, the survivors hold exactly the incoming key values,
+            # so eviction can reuse them instead of another pass over the input.
+            evictors = survivors if len(keys) == 1 else cand
+            kept = evict(with_key_values(current, keys), evictors, keys) if keys else current
             cols = [c for c in spec.columns if c not in spec.generated or c in cand.columns]
             if hasattr(target, "apply_replace"):
                 target.apply_replace(cand, survivors, keys)
@@ -236,7 +239,6 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
         else:
             key_cols = job.writer.update_key or list(spec.primary().columns)
             new_target, bad, changes = apply_updates(current, valid, key_cols, spec)
-            new_target = new_target.checkpoint() if not hasattr(target, "apply_update") else new_target
             bad = bad.checkpoint()
             n_bad = bad.count()
             report.rejected += n_bad
