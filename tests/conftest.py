@@ -5,8 +5,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from ferrysync.session import build_session  # noqa: E402
-
 
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -17,6 +15,8 @@ def _data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    from ferrysync.session import build_session
+
     session = build_session("local[4]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

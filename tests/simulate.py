@@ -1,4 +1,4 @@
-"""Row-by-row reference behavior of a constrained target, for comparison.
+"""Row-by-row model of a constrained target, for comparison.
 
 These apply one incoming row at a time, exactly as a database applies a
 batch, so the set-based Spark operators can be checked against them.

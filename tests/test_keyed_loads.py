@@ -1,4 +1,4 @@
-"""Insert, replace and update loads against a row-by-row reference."""
+"""Insert, replace and update loads against a row-by-row model."""
 
 import datetime as dt
 
@@ -106,7 +106,7 @@ ODD_TARGET = [user(1, "one", "one@x"), user(2, "TGT", "two@x"), user(3, "three",
 
 
 @pytest.mark.parametrize("mode", ["insert", "replace"])
-def test_loads_match_row_by_row_reference(spark, mode):
+def test_loads_match_row_by_row_model(spark, mode):
     report, target = load(spark, ODD_TARGET, ODD_INCOMING, mode)
     want, rejected = getattr(simulate, mode)(ODD_TARGET, ODD_INCOMING)
     assert got_rows(target.read()) == simulate.as_tuples(want)
@@ -140,7 +140,7 @@ mails = st.sampled_from(["x", "X", "y", "z", None])
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 6), names, mails), max_size=6),
        st.lists(st.tuples(st.integers(1, 8), names, mails), max_size=8))
-def test_random_loads_match_reference(spark, target_rows, incoming_rows):
+def test_random_loads_match_model(spark, target_rows, incoming_rows):
     def dedupe(rows, unique_keys):
         seen, out = set(), []
         for i, u, e in rows:
@@ -157,3 +157,14 @@ def test_random_loads_match_reference(spark, target_rows, incoming_rows):
         _, target = load(spark, tgt, inc, mode)
         want, _ = getattr(simulate, mode)(tgt, inc)
         assert got_rows(target.read()) == simulate.as_tuples(want), mode
+
+
+def test_hot_key_held_by_a_third_of_rows(spark):
+    # One email value is shared by every third incoming row; the other keys are distinct.
+    incoming = [user(i, f"name{i}", "hot@x" if i % 3 == 0 else f"m{i}@x") for i in range(1, 301)]
+    target_rows = [user(1000, "t", "HOT@x"), user(1001, "u", "keep@x")]
+    for mode in ("insert", "replace"):
+        report, target = load(spark, target_rows, incoming, mode)
+        want, rejected = getattr(simulate, mode)(target_rows, incoming)
+        assert got_rows(target.read()) == simulate.as_tuples(want), mode
+        assert report.rejected == len(rejected), mode

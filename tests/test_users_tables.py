@@ -1,4 +1,4 @@
-"""The users jobs on the small tables, against the row-by-row reference."""
+"""The users jobs on the small tables, against the row-by-row model."""
 
 import duckdb
 import pytest
@@ -17,36 +17,36 @@ def table(tables, name):
 
 
 @pytest.fixture(scope="module")
-def reference(tables):
+def model(tables):
     src, tgt = table(tables, "app_users"), table(tables, "app_users_target")
     return {"insert": simulate.insert(tgt, src), "replace": simulate.replace(tgt, src),
             "update": simulate.update(tgt, src, ["full_name", "phone", "status", "updated_at"])}
 
 
-def test_append_and_rejects(spark, tables, reference):
-    want, rejected = reference["insert"]
+def test_append_and_rejects(spark, tables, model):
+    want, rejected = model["insert"]
     assert rows_of(users.append_insert_mode(spark, tables)) == simulate.as_tuples(want)
     assert sorted(tuple(r) for r in users.reject_rows(spark, tables).collect()) == sorted(rejected)
     stats = users.reconcile_counts(spark, tables).first()
     assert stats.matched and stats.rejected == len(rejected)
 
 
-def test_replace(spark, tables, reference):
-    want, _ = reference["replace"]
+def test_replace(spark, tables, model):
+    want, _ = model["replace"]
     assert rows_of(users.write_replace(spark, tables)) == simulate.as_tuples(want)
     assert rows_of(users.self_overwrite_safe(spark, tables)) == simulate.as_tuples(want)
     assert users.rerun_is_noop(spark, tables).first().changed == 0
     assert users.keyed_reconcile(spark, tables).first().matched
 
 
-def test_update(spark, tables, reference):
-    want, _ = reference["update"]
+def test_update(spark, tables, model):
+    want, _ = model["update"]
     assert rows_of(users.write_update(spark, tables)) == simulate.as_tuples(want)
 
 
-def test_database_target_matches_file_target(spark, tables, reference):
-    assert rows_of(relational.jdbc_append(spark, tables)) == simulate.as_tuples(reference["insert"][0])
-    assert rows_of(relational.jdbc_staged_replace(spark, tables)) == simulate.as_tuples(reference["replace"][0])
+def test_database_target_matches_file_target(spark, tables, model):
+    assert rows_of(relational.jdbc_append(spark, tables)) == simulate.as_tuples(model["insert"][0])
+    assert rows_of(relational.jdbc_staged_replace(spark, tables)) == simulate.as_tuples(model["replace"][0])
 
 
 def test_reload_by_ranges_equals_one_scan(spark, tables):
