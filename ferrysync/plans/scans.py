@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from ..functions.convert import timestamp_to_text
 from ..operators.conform import conform
 from ..operators.constraints import REASON, TargetSpec, UniqueKey
-from ..operators.mapping import inherit_columns, map_by_position, project
+from ..operators.mapping import inherit_columns, map_by_position
 from ..sources.files import TableCatalog, read_table
 from ..sources.incremental import newer_than
 from ..sources.ranges import key_range_predicates, read_by_ranges

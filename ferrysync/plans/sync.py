@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.conform import conform
-from ..operators.constraints import REASON, TargetSpec, key_column, violation_reason, with_key_values
+from ..operators.constraints import REASON, TargetSpec, violation_reason, with_key_values
 from ..operators.keyed import ORD, admit_inserts, evict, needs_row_ids, replace_survivors, with_order
 from ..operators.mapping import (MappingError, check_widths, is_wildcard, match_target_names,
                                  resolve_wildcard)
@@ -225,10 +225,9 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
         elif mode == "replace":
             cand = with_key_values(valid, keys)
             survivors = replace_survivors(cand, keys) if keys else cand
-            # With one key, the survivors hold exactly the incoming key values,
-            # so eviction can reuse them instead of another pass over the input.
-            evictors = survivors if len(keys) == 1 else cand
-            kept = evict(with_key_values(current, keys), evictors, keys) if keys else current
+            # Eviction needs only the incoming key values: a pass over the key
+            # columns alone, combined map-side.
+            kept = evict(with_key_values(current, keys), cand, keys) if keys else current
             cols = [c for c in spec.columns if c not in spec.generated or c in cand.columns]
             if hasattr(target, "apply_replace"):
                 target.apply_replace(cand, survivors, keys)
@@ -307,4 +306,4 @@ def statements_df(spark: SparkSession, report: SyncReport) -> DataFrame:
 
 
 __all__ = ["ReaderSpec", "WriterSpec", "SyncJob", "SyncReport", "ErrorLimit", "run_sync",
-           "map_to_target", "JobFailed", "statements_df", "key_column"]
+           "map_to_target", "JobFailed", "statements_df"]

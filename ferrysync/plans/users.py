@@ -15,7 +15,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..operators.constraints import REASON, TargetSpec, UniqueKey, with_key_values
 from ..operators.keyed import ORD, replace_survivors

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from ferrysync.operators.keyed import admit_inserts, evict, replace_survivors, with_order
 from ferrysync.operators.constraints import UniqueKey, with_key_values
 from ferrysync.plans.sync import SyncJob, WriterSpec, run_sync
-from ferrysync.plans.tables import USERS_KEYS, USERS_SCHEMA, USERS_TARGET
+from ferrysync.plans.tables import USERS_SCHEMA, USERS_TARGET
 from ferrysync.operators.quality import ErrorLimit
 from ferrysync.session import new_work_dir
 from ferrysync.sinks.files import FileTarget
