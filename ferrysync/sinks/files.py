@@ -27,6 +27,7 @@ from .. import fs
 from ..operators.constraints import TargetSpec
 
 _VERSION = re.compile(r"^v(\d{6})$")
+_BUCKET = re.compile(r"^bucket=(\d+)$")
 _TRUNCATE = re.compile(r"^truncate\s+(?:table\s+)?([\w.`\"]+)$", re.IGNORECASE)
 _DELETE = re.compile(r"^delete\s+from\s+([\w.`\"]+)(?:\s+where\s+(.+))?$", re.IGNORECASE | re.DOTALL)
 
@@ -74,14 +75,62 @@ class FileTarget:
         return self.base
 
     def current_paths(self) -> list[str]:
-        """Folders that make up the live version: its own data plus appended-to parts."""
+        """Folders that make up the live version: its own data plus appended-to parts.
+
+        A version written in key buckets contributes one folder per bucket.
+        """
         current = self.current_path()
         if current is None:
             return []
         if current == self.base:
             return [current]
         listed = fs.read_text(self.spark, f"{current}.includes") or ""
-        return [line for line in listed.splitlines() if line] + [current]
+        own = [f"{current}/{d}" for d in fs.list_dirs(self.spark, current) if _BUCKET.match(d)] or [current]
+        return [line for line in listed.splitlines() if line] + own
+
+    def _bucket_folders(self) -> dict[int, str] | None:
+        """Bucket number to folder of the live version, or None if it is not bucketed."""
+        paths = self.current_paths()
+        if not paths:
+            return {}
+        found = {}
+        for p in paths:
+            m = _BUCKET.match(p.rsplit("/", 1)[-1])
+            if not m:
+                return None
+            found[int(m.group(1))] = p
+        return found
+
+    def upsert_by_key(self, df: DataFrame, key_cols: list[str], buckets: int = 64) -> str:
+        """Each row replaces the live row with its key, or is added; rewrites only touched buckets.
+
+        Rows are kept in ``buckets`` folders by a hash of the key. An upsert
+        reads and rewrites only the buckets its rows fall in; the new version
+        lists the untouched bucket folders of the previous one as included.
+        The first upsert into a target that is not bucketed yet rewrites it
+        whole, in buckets.
+        """
+        from ..operators.keyed import upsert
+
+        where = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets))
+        folders = self._bucket_folders()
+        incoming = df.select(*self.spec.columns)
+        if folders is None:
+            merged, keep = upsert(self.read(), incoming, key_cols), []
+        else:
+            touched = sorted(r[0] for r in incoming.select(where.alias("b")).distinct().collect())
+            old_paths = [folders[b] for b in touched if b in folders]
+            old = (self.spark.read.parquet(*old_paths).select(*self.spec.columns) if old_paths
+                   else self.spark.createDataFrame([], self.spec.schema))
+            merged = upsert(old, incoming, key_cols)
+            keep = [p for b, p in sorted(folders.items()) if b not in touched]
+        _, highest = self._numbers()
+        out = f"{self.path}/v{highest + 1:06d}"
+        fs.mkdirs(self.spark, self.path)
+        fs.write_text(self.spark, f"{out}.includes", "".join(f"{p}\n" for p in keep), overwrite=True)
+        (self._ordered(merged).withColumn("bucket", where).repartition("bucket")
+         .write.partitionBy("bucket").mode("errorifexists").parquet(out))
+        return out
 
     def version_count(self) -> int:
         return len(self._numbers()[0])

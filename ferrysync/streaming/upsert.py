@@ -3,14 +3,13 @@
 Each micro-batch is reduced to one row per key (the latest by the order
 columns), then merged into the target: target rows with an arriving key are
 replaced, new keys are added, and the result is committed as the target's
-next version. Progress lives in the stream's checkpoint; a micro-batch that
-is replayed after a stop finds its own committed marker and is skipped, and
-since the upsert is idempotent a replay would change nothing anyway. A stop
-at any point therefore neither loses nor doubles a row.
-
-Each micro-batch rewrites the target once; at large scale the target should
-be split into key buckets so that a batch rewrites only the buckets it
-touches.
+next version. The target is kept in hash buckets of the key, so a batch
+rewrites only the buckets its keys fall in.
+
+Progress lives in the stream's checkpoint; a micro-batch that is replayed
+after a stop finds its own committed marker and is skipped, and since the
+upsert is idempotent a replay would change nothing anyway. A stop at any
+point therefore neither loses nor doubles a row.
 """
 
 from __future__ import annotations
@@ -18,11 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import fs
-from ..operators.keyed import last_per_key, upsert
+from ..operators.keyed import last_per_key
 from ..sinks.files import FileTarget
 
 
-def upsert_batches(target: FileTarget, key_cols: list[str], order_cols: list[str]):
+def upsert_batches(target: FileTarget, key_cols: list[str], order_cols: list[str], buckets: int = 64):
     """A ``foreachBatch`` function that upserts each micro-batch into ``target``."""
 
     def apply(batch: DataFrame, epoch: int) -> None:
@@ -31,7 +30,7 @@ def upsert_batches(target: FileTarget, key_cols: list[str], order_cols: list[str
         if fs.exists(spark, marker):
             return
         latest = last_per_key(batch.select(*target.spec.columns), key_cols, order_cols)
-        target.commit(upsert(target.read(), latest, key_cols))
+        target.upsert_by_key(latest, key_cols, buckets)
         fs.write_text(spark, marker, str(epoch), overwrite=True)
 
     return apply
