@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import fs
-from ..operators.keyed import upsert
 from ..session import new_work_dir
 from ..sinks.files import FileTarget
 from ..sources.files import read_table, table_path
@@ -70,7 +69,7 @@ def resume_users(spark: SparkSession, users: DataFrame, marks: MarkStore, target
     loaded = rows.count()
     if loaded == 0:
         return mark, 0, mark
-    target.commit(upsert(target.read(), rows.select(*target.spec.columns), ["id"]))
+    target.upsert_by_key(rows, ["id"])
     marks.save(job_name, "id", upper)
     return mark, loaded, upper
 
