@@ -57,3 +57,15 @@ def test_reload_statements(spark, tables):
     rows = users.hook_results(spark, tables).collect()
     assert [(r.phase, r.position) for r in rows] == [("pre", 1), ("pre", 2), ("post", 1)]
     assert rows[0].result == len(table(tables, "app_users_target")) and rows[1].result is None
+
+
+def test_generated_ids_are_distinct_and_values_unchanged(spark, tables):
+    from ferrysync.plans import cross_database
+
+    rows = cross_database.users_to_pg_filtered(spark, tables).collect()
+    ids = [r.id for r in rows]
+    assert None not in ids and len(set(ids)) == len(ids)
+    want = duckdb.connect().execute(
+        f"SELECT username, email, age, created_at, updated_at FROM read_parquet('{tables}/pg_users.parquet') "
+        "WHERE id > 50").fetchall()
+    assert sorted(tuple(r)[1:] for r in rows) == sorted(want)
