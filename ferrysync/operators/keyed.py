@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType
 
 from .constraints import UniqueKey, key_column
 
@@ -72,17 +73,27 @@ def _flag_group_extreme(df: DataFrame, keys: tuple[UniqueKey, ...], agg) -> Colu
     return df, _all(flags)
 
 
-def _drop_helpers(df: DataFrame, keep: list[str]) -> DataFrame:
-    return df.select(*keep)
-
-
-def replace_survivors(incoming: DataFrame, keys: tuple[UniqueKey, ...]) -> DataFrame:
+def replace_survivors(incoming: DataFrame, keys: tuple[UniqueKey, ...],
+                      checkpoint=lambda df: df.checkpoint(),
+                      distinct_keys: tuple[UniqueKey, ...] = ()) -> DataFrame:
     """Incoming rows that no later incoming row shares any key with.
 
     In a row-by-row replace, a row stays unless a later row deletes it, and a
     later row deletes it exactly when they share a key (NULLs never collide).
+    ``distinct_keys`` are keys whose values the caller guarantees are not
+    repeated among the incoming rows; they cannot delete anything.
+
+    With several keys, the key values held by more than one row are found
+    with one map-side combined aggregate over the key columns alone, keeping
+    each group's latest ``_ord``; the rows that lose to a later one are then
+    removed with one anti-join on ``_ord``. Only narrow key projections are
+    shuffled, and the two small sides are broadcast when their counted size
+    allows it.
     """
     cols = incoming.columns
+    counted = [k for k in keys if k not in distinct_keys]
+    if not counted:
+        return incoming
     if len(keys) == 1:
         # One key: the latest row per key value, reduced map-side.
         kc = key_column(keys[0])
@@ -90,8 +101,24 @@ def replace_survivors(incoming: DataFrame, keys: tuple[UniqueKey, ...]) -> DataF
         latest = (incoming.where(F.col(kc).isNotNull()).groupBy(kc)
                   .agg(F.max_by(row, F.col(ORD)).alias("_r")).select("_r.*"))
         return latest.unionByName(incoming.where(F.col(kc).isNull()))
-    flagged, survives = _flag_group_extreme(incoming, keys, F.max)
-    return _drop_helpers(flagged.where(survives), cols)
+    types = {f.name: f.dataType for f in incoming.schema.fields}
+    stacked = (incoming.select(ORD, F.explode(F.array(*[
+        F.struct(F.lit(k.name).alias("_key"),
+                 _as_text(F.col(key_column(k)), types[key_column(k)]).alias("_value")) for k in counted]))
+        .alias("_kv")).select(ORD, "_kv.*").where(F.col("_value").isNotNull()))
+    groups = (stacked.groupBy("_key", "_value")
+              .agg(F.count(F.lit(1)).alias("_n"), F.max(ORD).alias("_last"))
+              .where(F.col("_n") > 1).drop("_n"))
+    groups = checkpoint(groups)
+    n_groups = groups.count()
+    if not n_groups:
+        return incoming
+    lookup = F.broadcast(groups) if n_groups <= BROADCAST_KEYS else groups
+    losers = (stacked.join(lookup, ["_key", "_value"]).where(F.col(ORD) != F.col("_last"))
+              .select(ORD).distinct())
+    losers = checkpoint(losers)
+    side = F.broadcast(losers) if losers.count() <= BROADCAST_KEYS else losers
+    return incoming.join(side, ORD, "left_anti")
 
 
 def evict(target: DataFrame, incoming: DataFrame, keys: tuple[UniqueKey, ...]) -> DataFrame:
@@ -99,7 +126,31 @@ def evict(target: DataFrame, incoming: DataFrame, keys: tuple[UniqueKey, ...]) -
 
     Every accepted incoming row evicts its victims, even one that a later row
     evicts in turn, so the anti-joins use all incoming rows.
+
+    With several keys, the target rows are identified by their primary (first)
+    key, which the target holds unique: the evicted primary values are found
+    by semi-joins of narrow key projections, one per key, and the target's
+    full rows pass through a single anti-join on that value, which adaptive
+    execution broadcasts when the evicted set turns out small. Target rows
+    whose primary value is NULL are checked key by key.
     """
+    if len(keys) == 1:
+        return _evict_by_each_key(target, incoming, keys)
+    pk = key_column(keys[0])
+    identified = target.where(F.col(pk).isNotNull())
+    hit = None
+    for k in keys:
+        kc = key_column(k)
+        wanted = incoming.where(F.col(kc).isNotNull()).select(kc).distinct()
+        found = (identified.select(pk) if kc == pk else identified.select(pk, kc).where(F.col(kc).isNotNull()))
+        found = found.join(wanted, kc, "left_semi").select(pk)
+        hit = found if hit is None else hit.unionByName(found)
+    kept = identified.join(hit, pk, "left_anti")
+    unidentified = _evict_by_each_key(target.where(F.col(pk).isNull()), incoming, keys)
+    return kept.unionByName(unidentified)
+
+
+def _evict_by_each_key(target: DataFrame, incoming: DataFrame, keys: tuple[UniqueKey, ...]) -> DataFrame:
     out = target
     for k in keys:
         kc = key_column(k)
@@ -132,7 +183,8 @@ def upsert(target: DataFrame, incoming: DataFrame, key_cols: list[str]) -> DataF
 
 
 def admit_inserts(candidates: DataFrame, keys: tuple[UniqueKey, ...], target: DataFrame | None,
-                  checkpoint=lambda df: df.checkpoint()) -> tuple[DataFrame, DataFrame]:
+                  checkpoint=lambda df: df.checkpoint(),
+                  distinct_keys: tuple[UniqueKey, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Split candidate rows into (accepted, duplicate) as an insert-mode load does.
 
     Rows are taken in ``_ord`` order; a row is refused if any of its keys
@@ -145,7 +197,10 @@ def admit_inserts(candidates: DataFrame, keys: tuple[UniqueKey, ...], target: Da
 
     Only rows holding a key value that another candidate also holds take part
     in the rounds; those values are found with map-side combined counts, and
-    every other row not in the target is accepted at once.
+    every other row not in the target is accepted at once. ``distinct_keys``
+    names keys whose values the caller guarantees are not repeated among the
+    candidates (the unique order column); they are checked against the
+    target only, not counted. Pass ``target=None`` for an empty target.
     """
     cols = candidates.columns
     marked, in_target = candidates, []
@@ -162,16 +217,21 @@ def admit_inserts(candidates: DataFrame, keys: tuple[UniqueKey, ...], target: Da
     free = marked.where(~F.col("_in_target")).select(*cols)
     target_dups = marked.where(F.col("_in_target")).select(*cols)
 
-    # Key values held by more than one free row, for all keys in one
+    # Key values held by more than one free row, for all counted keys in one
     # aggregation (values compared as text, structs as JSON).
+    counted = [k for k in keys if k not in distinct_keys]
+    if not counted:
+        return free, target_dups
+    types = {f.name: f.dataType for f in free.schema.fields}
+    text = {k.name: _as_text(F.col(key_column(k)), types[key_column(k)]) for k in counted}
     stacked = F.explode(F.array(*[
-        F.struct(F.lit(k.name).alias("_key"), _as_text(F.col(key_column(k))).alias("_value")) for k in keys]))
+        F.struct(F.lit(k.name).alias("_key"), text[k.name].alias("_value")) for k in counted]))
     counts = (free.select(stacked.alias("_kv")).select("_kv.*").where(F.col("_value").isNotNull())
               .groupBy("_key", "_value").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1))
     counts = checkpoint(counts.select("_key", "_value"))
     sizes = {r["_key"]: r["n"] for r in counts.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).collect()}
     shared = [(k, counts.where(F.col("_key") == k.name).select(F.col("_value").alias("_v")), sizes[k.name])
-              for k in keys if sizes.get(k.name)]
+              for k in counted if sizes.get(k.name)]
     if not shared:
         return free, target_dups
 
@@ -181,7 +241,7 @@ def admit_inserts(candidates: DataFrame, keys: tuple[UniqueKey, ...], target: Da
         flag = f"_s_{k.name}"
         lookup = values.withColumn(flag, F.lit(True))
         lookup = F.broadcast(lookup) if n <= BROADCAST_KEYS else lookup
-        flagged = flagged.join(lookup, _as_text(F.col(kc)) == F.col("_v"), "left").drop("_v")
+        flagged = flagged.join(lookup, text[k.name] == F.col("_v"), "left").drop("_v")
         conflicts.append(F.col(flag).isNotNull())
     in_conflict = _any(conflicts)
     accepted_parts = [flagged.where(~in_conflict).select(*cols)]
@@ -212,9 +272,13 @@ def admit_inserts(candidates: DataFrame, keys: tuple[UniqueKey, ...], target: Da
     return accepted, target_dups.unionByName(lost)
 
 
-def _as_text(column: Column) -> Column:
-    """A key value as comparable text: structs as JSON, everything else cast."""
-    return F.when(column.isNotNull(), F.to_json(F.struct(column.alias("v"))))
+def _as_text(column: Column, data_type: DataType) -> Column:
+    """A key value as text that is equal exactly when the values are: structs as JSON, others cast."""
+    if isinstance(data_type, StringType):
+        return column
+    if isinstance(data_type, StructType):
+        return F.when(column.isNotNull(), F.to_json(column))
+    return column.cast("string")
 
 
 def _any(conditions: list[Column]) -> Column:

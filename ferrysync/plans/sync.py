@@ -152,6 +152,18 @@ def prepare(source: DataFrame, job: SyncJob, spec: TargetSpec) -> tuple[DataFram
     return conformed, how
 
 
+def unique_order_keys(job: SyncJob, spec: TargetSpec) -> tuple:
+    """Keys that are exactly the job's declared-unique order column, compared as is.
+
+    Rows are ordered by that column and its values tell rows apart, so the
+    candidates of one load never repeat a value of such a key.
+    """
+    order_by = job.order_by or (list(spec.primary().columns) if spec.primary() else [])
+    if not job.order_unique or len(order_by) != 1:
+        return ()
+    return tuple(k for k in spec.keys if k.columns == tuple(order_by) and not k.fold_case)
+
+
 def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame, target) -> SyncReport:
     """Run one job against a target and return its report.
 
@@ -171,6 +183,7 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
     try:
         src = source if isinstance(source, DataFrame) else load_source(source, job.reader)
         tagged, report.mapping = prepare(src, job, spec)
+        source_ordered = ORD in src.columns
     except (MappingError, ValueError) as exc:
         report.mapping = "failed"
         report.target_rows = report.target_before
@@ -209,7 +222,11 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
             report.accepted = valid
         elif mode == "insert":
             cand = with_key_values(valid, keys)
-            accepted, dups = admit_inserts(cand, keys, with_key_values(current, keys) if keys else None)
+            # An empty target blocks nothing; the unique order column holds
+            # no value twice, so its key needs no count among the candidates.
+            existing = with_key_values(current, keys) if report.target_after_hooks else None
+            accepted, dups = admit_inserts(cand, keys, existing,
+                                           distinct_keys=() if source_ordered else unique_order_keys(job, spec))
             dups = dups.withColumn(REASON, F.lit("duplicate"))
             n_dups = dups.count()
             report.rejected += n_dups
@@ -224,7 +241,8 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
             report.accepted = accepted
         elif mode == "replace":
             cand = with_key_values(valid, keys)
-            survivors = replace_survivors(cand, keys) if keys else cand
+            survivors = (replace_survivors(cand, keys, distinct_keys=() if source_ordered
+                                           else unique_order_keys(job, spec)) if keys else cand)
             # Eviction needs only the incoming key values: a pass over the key
             # columns alone, combined map-side.
             kept = evict(with_key_values(current, keys), cand, keys) if keys else current

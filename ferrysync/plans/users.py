@@ -371,3 +371,18 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows the insert load refused, counted per reason: the operator's first look at a failed load."""
     report, _ = insert_load(spark, tables_dir)
     return report.rejects.groupBy(F.col(REASON).alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+# -- bulk loads --------------------------------------------------------------
+
+def bulk_users_load(spark: SparkSession, users: DataFrame, mode: str = "insert",
+                    target: FileTarget | None = None) -> tuple[SyncReport, FileTarget]:
+    """Load a users DataFrame into a constrained users target, empty unless given.
+
+    The bulk copy that user-table throughput is quoted on: every column by
+    wildcard, rows taken in ascending id, all three unique keys enforced.
+    """
+    target = target or empty_target(spark, f"users-bulk-{mode}", USERS_TARGET)
+    job = SyncJob(reader=ReaderSpec(table="users", columns=["*"]),
+                  writer=WriterSpec(columns=["*"], write_mode=mode), error_limit=NO_LIMIT, order_by=["id"])
+    return _require(run_sync(spark, job, users, target), f"bulk users {mode}"), target

@@ -168,3 +168,43 @@ def test_hot_key_held_by_a_third_of_rows(spark):
         want, rejected = getattr(simulate, mode)(target_rows, incoming)
         assert got_rows(target.read()) == simulate.as_tuples(want), mode
         assert report.rejected == len(rejected), mode
+
+
+# A composite primary key whose parts may be NULL (such rows never collide on
+# it), plus two single-column keys, one compared ignoring case.
+PAIR_KEYS = (UniqueKey(("a", "b")), UniqueKey(("u",), True), UniqueKey(("e",)))
+small = st.one_of(st.none(), st.integers(1, 3))
+letters = st.one_of(st.none(), st.sampled_from(["p", "P", "q"]))
+
+
+def _brute_evict(target_rows, incoming_rows):
+    def values(r):
+        a, b, u, e = r
+        out = set()
+        if a is not None and b is not None:
+            out.add(("ab", a, b))
+        if u is not None:
+            out.add(("u", u.lower()))
+        if e is not None:
+            out.add(("e", e))
+        return out
+    taken = set().union(*[values(r) for r in incoming_rows]) if incoming_rows else set()
+    return sorted((r for r in target_rows if not values(r) & taken), key=repr)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(small, small, letters, letters), max_size=7),
+       st.lists(st.tuples(small, small, letters, letters), max_size=5))
+def test_evict_matches_brute_force(spark, target_rows, incoming_rows):
+    # Target primary values are unique where fully present, as a target holds them.
+    seen, unique_target = set(), []
+    for r in target_rows:
+        if r[0] is not None and r[1] is not None and (r[0], r[1]) in seen:
+            continue
+        seen.add((r[0], r[1]))
+        unique_target.append(r)
+    schema = "a int, b int, u string, e string"
+    t = with_key_values(spark.createDataFrame(unique_target, schema), PAIR_KEYS)
+    i = with_key_values(spark.createDataFrame(incoming_rows, schema), PAIR_KEYS)
+    got = sorted((tuple(r) for r in evict(t, i, PAIR_KEYS).select("a", "b", "u", "e").collect()), key=repr)
+    assert got == _brute_evict(unique_target, incoming_rows)
