@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import fs
 from ..session import new_work_dir
 from ..sinks.files import FileTarget
 from ..sources.files import read_table, table_path
@@ -126,32 +125,32 @@ FROM app_users
 def incremental_rounds_until_empty(spark: SparkSession, tables_dir: str, round_size: int = 20000) -> DataFrame:
     """Move app_users in rounds of the next ``round_size`` ids above the mark until a round is empty.
 
-    Rather than re-scanning the table once per round, every row's round is
-    computed in one pass from its position in id order and the rows are
-    staged once, split by round. Each round then appends only its own split
-    as a new target version, in order, and the mark advances to the round's
-    greatest id. The final, empty round ends the job.
+    Round ``r`` holds the rows at positions ``(r - 1) * round_size + 1`` to
+    ``r * round_size`` in id order, which are exactly the ``round_size``
+    smallest ids above the mark the previous round left. Instead of one scan
+    and one commit per round, every row's round is computed in one distributed
+    pass from its position, the rows of all rounds are committed to the
+    target as one version, and then each round's mark (its greatest id) is
+    saved, in round order, in one append to the marks store. A stop before
+    the commit leaves the target and the marks as they were; marks are saved
+    only after the rows are in. The first round that reads nothing ends the
+    job and counts as a round.
     """
     users = read_table(spark, tables_dir, "app_users")
     numbered = number_rows(users, "id").withColumn("_round", (F.floor((F.col("_pos") - 1) / round_size) + 1)
                                                   .cast("bigint"))
-    stage = new_work_dir(spark, "rounds-stage")
-    numbered.drop("_pos").write.partitionBy("_round").parquet(stage)
     target = FileTarget(spark, new_work_dir(spark, "users-rounds"), USERS_BY_ID, name="users_copy")
+    target.append(numbered.drop("_pos", "_round"))
+    per_round = numbered.groupBy(F.col("_round").alias("seq")).agg(F.max("id").alias("value"))
     marks = MarkStore(spark, FileTarget(spark, new_work_dir(spark, "rounds-marks"), TargetSpec(MARKS_SCHEMA),
                                         name="sync_marks"))
-    mark, rounds, loaded = 0, 0, 0
-    while True:
-        rounds += 1
-        part = f"{stage}/_round={rounds}"
-        if not fs.exists(spark, part):
-            break
-        batch = spark.read.parquet(part)
-        target.append(batch)
-        mark = batch.agg(F.max("id")).first()[0]
-        marks.save("users_rounds", "id", mark)
+    marks.save_many("users_rounds", "id", per_round)
+    summary = (marks.read().where(F.col("job_name") == "users_rounds")
+               .agg(F.count(F.lit(1)).alias("n"), F.max_by(F.col("mark_value"), F.col("mark_id")).alias("last"))
+               .first())
     loaded = target.count()
-    return spark.createDataFrame([(rounds, loaded, mark if loaded else None)],
+    final = int(summary["last"]) if summary["last"] is not None else None
+    return spark.createDataFrame([(summary["n"] + 1, loaded, final)],
                                  "rounds bigint, rows_loaded bigint, final_mark bigint")
 
 

@@ -95,3 +95,16 @@ class MarkStore:
         row = self.spark.createDataFrame(
             [(next_id, job, column, text, datetime.now(), status)], MARKS_SCHEMA)
         self.target.append(row)
+
+    def save_many(self, job: str, column: str, marks: DataFrame, status: str = "success") -> None:
+        """Save a sequence of marks in one append: ``marks`` has ``seq`` (1, 2, ...) and ``value``.
+
+        Mark ids continue the store's and follow ``seq``, so the latest mark
+        is the one with the greatest ``seq``.
+        """
+        start = self.read().agg(F.max("mark_id")).first()[0] or 0
+        rows = marks.select(
+            (F.lit(start) + F.col("seq")).cast("bigint").alias("mark_id"), F.lit(job).alias("job_name"),
+            F.lit(column).alias("mark_column"), F.col("value").cast("string").alias("mark_value"),
+            F.lit(datetime.now()).cast("timestamp_ntz").alias("saved_at"), F.lit(status).alias("run_status"))
+        self.target.append(rows)

@@ -9,6 +9,12 @@ even if rows arrive beyond the bounds found at the start.
 Bounds come from one aggregate for numeric keys, and from a sample of bounded
 size for text keys, as Spark's own range partitioner does; neither pulls the
 table to the driver.
+
+A range count derived from a page size grows with the table (a cursor page
+of 20,000 rows over billions of rows). The number of range reads is capped at
+``MAX_RANGE_READS``: consecutive ranges merge into wider ones, which stay
+disjoint and together still cover every value, so the plan and the text-key
+sample keep a bounded size however large the table is.
 """
 
 from __future__ import annotations
@@ -20,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_PER_RANGE = 200
+MAX_RANGE_READS = 256
 
 
 def _quote(value: str) -> str:
@@ -64,8 +71,13 @@ def text_bounds(df: DataFrame, key: str, ranges: int) -> list[str]:
     return sorted(cuts - {sample[0]})
 
 
-def key_range_predicates(df: DataFrame, key: str, ranges: int) -> list[str]:
-    """Range predicates for a key of any orderable type found in ``df``."""
+def key_range_predicates(df: DataFrame, key: str, ranges: int, max_reads: int = MAX_RANGE_READS) -> list[str]:
+    """Range predicates for a key of any orderable type found in ``df``.
+
+    At most ``max_reads`` ranges (plus the NULL range) are made; a larger
+    request merges consecutive ranges.
+    """
+    ranges = max(1, min(ranges, max_reads))
     dtype = df.schema[key].dataType.typeName()
     if dtype in ("long", "integer", "short", "byte"):
         return range_predicates(key, numeric_bounds(df, key, ranges))
