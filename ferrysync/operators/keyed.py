@@ -203,19 +203,23 @@ def admit_inserts(candidates: DataFrame, keys: tuple[UniqueKey, ...], target: Da
     target only, not counted. Pass ``target=None`` for an empty target.
     """
     cols = candidates.columns
-    marked, in_target = candidates, []
     if target is not None:
+        marked, in_target = candidates, []
         for k in keys:
             kc = key_column(k)
             flag = f"_t_{k.name}"
             taken = target.where(F.col(kc).isNotNull()).select(kc).distinct().withColumn(flag, F.lit(True))
             marked = marked.join(taken, kc, "left")
             in_target.append(F.col(flag).isNotNull())
-    hit = _any(in_target)
-    # One materialized pass: every later step reads these rows, not the source.
-    marked = checkpoint(marked.select(*cols, hit.alias("_in_target")))
-    free = marked.where(~F.col("_in_target")).select(*cols)
-    target_dups = marked.where(F.col("_in_target")).select(*cols)
+        # One materialized pass: later steps read these rows instead of
+        # repeating the target lookups.
+        marked = checkpoint(marked.select(*cols, _any(in_target).alias("_in_target")))
+        free = marked.where(~F.col("_in_target")).select(*cols)
+        target_dups = marked.where(F.col("_in_target")).select(*cols)
+    else:
+        # Nothing to look up: later steps read the candidates' own plan,
+        # the counts below only their key columns.
+        free, target_dups = candidates, candidates.where(F.lit(False))
 
     # Key values held by more than one free row, for all counted keys in one
     # aggregation (values compared as text, structs as JSON).
