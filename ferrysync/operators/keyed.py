@@ -94,14 +94,24 @@ def replace_survivors(incoming: DataFrame, keys: tuple[UniqueKey, ...],
     counted = [k for k in keys if k not in distinct_keys]
     if not counted:
         return incoming
+    types = {f.name: f.dataType for f in incoming.schema.fields}
     if len(keys) == 1:
         # One key: the latest row per key value, reduced map-side.
         kc = key_column(keys[0])
-        row = F.struct(*[F.col(f"`{c}`") for c in cols])
-        latest = (incoming.where(F.col(kc).isNotNull()).groupBy(kc)
-                  .agg(F.max_by(row, F.col(ORD)).alias("_r")).select("_r.*"))
+        keyed = incoming.where(F.col(kc).isNotNull()).groupBy(kc)
+        order_type = types[ORD]
+        data = [c for c in cols if not c.startswith("_")]
+        helpers = {c for c in cols if c.startswith("_")}
+        if (isinstance(order_type, StructType) and set(data) <= set(order_type.fieldNames())
+                and helpers <= {ORD, kc}):
+            # The order value holds every data column, so the greatest one
+            # is the row itself: only it travels through the shuffle.
+            latest = keyed.agg(F.max(ORD).alias(ORD)).select(
+                *[F.col(f"`{ORD}`.`{c}`").alias(c) if c in data else F.col(f"`{c}`") for c in cols])
+        else:
+            row = F.struct(*[F.col(f"`{c}`") for c in cols])
+            latest = keyed.agg(F.max_by(row, F.col(ORD)).alias("_r")).select("_r.*")
         return latest.unionByName(incoming.where(F.col(kc).isNull()))
-    types = {f.name: f.dataType for f in incoming.schema.fields}
     stacked = (incoming.select(ORD, F.explode(F.array(*[
         F.struct(F.lit(k.name).alias("_key"),
                  _as_text(F.col(key_column(k)), types[key_column(k)]).alias("_value")) for k in counted]))
@@ -168,10 +178,12 @@ def last_per_key(df: DataFrame, key_cols: list[str], order_cols: list[str]) -> D
     """
     cols = df.columns
     rest = [c for c in cols if c not in order_cols]
+    # The ordering value holds every column, so the greatest one is the row.
+    position = {c: i for i, c in enumerate(order_cols + rest)}
     ordered = F.struct(*[F.col(f"`{c}`").alias(f"o{i}") for i, c in enumerate(order_cols + rest)])
-    payload = F.struct(ordered.alias("o"), F.struct(*[F.col(f"`{c}`") for c in cols]).alias("r"))
     with_key = df.where(_all([F.col(c).isNotNull() for c in key_cols]))
-    kept = with_key.groupBy(*key_cols).agg(F.max(payload).alias("_m")).select("_m.r.*")
+    kept = (with_key.groupBy(*key_cols).agg(F.max(ordered).alias("_m"))
+            .select(*[F.col(f"_m.o{position[c]}").alias(c) for c in cols]))
     null_keys = df.where(~_all([F.col(c).isNotNull() for c in key_cols]))
     return kept.unionByName(null_keys)
 
