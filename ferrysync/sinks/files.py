@@ -56,22 +56,27 @@ class FileTarget:
     base_fmt: str = "parquet"
 
     # -- versions -------------------------------------------------------
-    def _numbers(self) -> tuple[list[int], int]:
-        committed, highest = [], 0
-        for entry in fs.list_dirs(self.spark, self.path):
-            m = _VERSION.match(entry)
-            if not m:
-                continue
-            n = int(m.group(1))
-            highest = max(highest, n)
-            if fs.exists(self.spark, f"{self.path}/{entry}/_SUCCESS"):
-                committed.append(n)
-        return sorted(committed), highest
+    def _versions(self) -> list[int]:
+        """Numbers of all version folders, committed or not, ascending; one listing."""
+        found = (_VERSION.match(entry) for entry in fs.list_dirs(self.spark, self.path))
+        return sorted(int(m.group(1)) for m in found if m)
+
+    def _committed(self, number: int) -> bool:
+        return fs.exists(self.spark, f"{self.path}/v{number:06d}/_SUCCESS")
+
+    def _next_path(self) -> str:
+        return f"{self.path}/v{max(self._versions(), default=0) + 1:06d}"
 
     def current_path(self) -> str | None:
-        committed, _ = self._numbers()
-        if committed:
-            return f"{self.path}/v{committed[-1]:06d}"
+        """The newest committed version, found from the newest down.
+
+        Only versions above the live one (a failed or running load) are
+        checked besides it, so a target's read cost does not grow with its
+        history.
+        """
+        for number in reversed(self._versions()):
+            if self._committed(number):
+                return f"{self.path}/v{number:06d}"
         return self.base
 
     def current_paths(self) -> list[str]:
@@ -124,8 +129,7 @@ class FileTarget:
                    else self.spark.createDataFrame([], self.spec.schema))
             merged = upsert(old, incoming, key_cols)
             keep = [p for b, p in sorted(folders.items()) if b not in touched]
-        _, highest = self._numbers()
-        out = f"{self.path}/v{highest + 1:06d}"
+        out = self._next_path()
         fs.mkdirs(self.spark, self.path)
         fs.write_text(self.spark, f"{out}.includes", "".join(f"{p}\n" for p in keep), overwrite=True)
         (self._ordered(merged).withColumn("bucket", where).repartition("bucket")
@@ -133,7 +137,7 @@ class FileTarget:
         return out
 
     def version_count(self) -> int:
-        return len(self._numbers()[0])
+        return sum(1 for n in self._versions() if self._committed(n))
 
     # -- reading --------------------------------------------------------
     def _options(self, fmt: str) -> dict[str, str]:
@@ -183,16 +187,14 @@ class FileTarget:
     def commit(self, df: DataFrame) -> str:
         """Write ``df`` as the next version; it is live once the write commits."""
         ordered = self._ordered(df)
-        _, highest = self._numbers()
-        out = f"{self.path}/v{highest + 1:06d}"
+        out = self._next_path()
         ordered.write.format(self.fmt).options(**self._options(self.fmt)).mode("errorifexists").save(out)
         return out
 
     def append(self, df: DataFrame) -> str:
         """Add rows without rewriting the live data: the new version lists it as included."""
         included = self.current_paths()
-        _, highest = self._numbers()
-        out = f"{self.path}/v{highest + 1:06d}"
+        out = self._next_path()
         fs.mkdirs(self.spark, self.path)
         ordered = self._ordered(df)
         fs.write_text(self.spark, f"{out}.includes", "\n".join(included) + "\n", overwrite=True)

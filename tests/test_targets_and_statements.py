@@ -1,7 +1,10 @@
 """File targets, pre- and post-load statements, error limits and column mapping."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ferrysync.operators.constraints import TargetSpec
 from ferrysync.operators.mapping import MappingError, project, resolve_wildcard
@@ -126,3 +129,17 @@ def test_csv_target_round_trip_keeps_odd_text(spark):
     target = FileTarget(spark, new_work_dir(spark, "csv"), spec, name="c", fmt="csv")
     target.commit(spark.createDataFrame(rows, schema))
     assert sorted(target.read().collect()) == sorted(rows)
+
+
+def test_interrupted_version_is_never_read(spark):
+    schema = T.StructType([T.StructField("n", T.LongType())])
+    target = FileTarget(spark, new_work_dir(spark, "versions"), TargetSpec(schema), name="t")
+    target.commit(spark.range(3).withColumnRenamed("id", "n"))
+    # A newer version folder whose load never committed: data files, no marker.
+    spark.range(100, 105).withColumnRenamed("id", "n").write.parquet(f"{target.path}/v000002")
+    os.remove(f"{target.path.removeprefix('file:')}/v000002/_SUCCESS")
+    assert sorted(r.n for r in target.read().collect()) == [0, 1, 2]
+    assert target.version_count() == 1
+    target.append(spark.range(7, 8).withColumnRenamed("id", "n"))
+    assert sorted(r.n for r in target.read().collect()) == [0, 1, 2, 7]
+    assert target.current_path().endswith("v000003")
