@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrysync.llm.shared import components, local_roots, staged, table
+from ferrysync.llm.shared import local_roots, smallest_ids, staged, table
 
 #: Rows of one sequence interval, and of a piece that is compared at once.
 INTERVAL_ROWS, PIECE_ROWS = 4096, 512
@@ -75,7 +75,7 @@ def _intervals(points: DataFrame, axes: np.ndarray) -> DataFrame:
                 v = np.asarray(v, float)
                 row[: len(v)] = v / np.linalg.norm(v)
             at = unit @ axes.T
-            yield pd.DataFrame({"point": rows["point"], "rep": rows["rep"], "copies": rows["copies"],
+            yield pd.DataFrame({"point": rows["point"], "copies": rows["copies"],
                                 "label": rows["label"], "size": rows["size"],
                                 "cell": list(np.floor(at / rows["reach"].to_numpy()[:, None]).astype("int32")),
                                 "data": [np.concatenate([p, u[:n]]).tobytes()
@@ -88,7 +88,6 @@ def _intervals(points: DataFrame, axes: np.ndarray) -> DataFrame:
                                  "first": [int(rows["cell"].iloc[0][0])], "last": [int(rows["cell"].iloc[-1][0])],
                                  "low": [data[:, :k].min(axis=0)], "high": [data[:, :k].max(axis=0)],
                                  "points": [rows["point"].to_numpy("int64").tobytes()],
-                                 "reps": [rows["rep"].to_numpy("int64").tobytes()],
                                  "copies": [rows["copies"].to_numpy("int64").tobytes()], "data": [data.tobytes()]})
 
         held = None
@@ -105,13 +104,13 @@ def _intervals(points: DataFrame, axes: np.ndarray) -> DataFrame:
         if held is not None and len(held):
             yield interval(held)
 
-    rows = points.mapInPandas(project, "point long, rep long, copies long, label long, size int, "
+    rows = points.mapInPandas(project, "point long, copies long, label long, size int, "
                                        "cell array<int>, data binary")
     cells = [F.col("cell")[i] for i in range(k)]
     ordered = (rows.repartitionByRange(points.sparkSession.sparkContext.defaultParallelism, "label", "size", *cells)
                .sortWithinPartitions("label", "size", *cells))
     return ordered.mapInPandas(cut, "label long, size int, first int, last int, low array<double>, high array<double>, "
-                                    "points binary, reps binary, copies binary, data binary")
+                                    "points binary, copies binary, data binary")
 
 
 def linked_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col: str = "vec_id",
@@ -131,7 +130,7 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col: str = "
                           F.col(vector_col).alias("vector"))
     usable = _usable("vector") & F.col("label").isNotNull()
     points = staged(rows.where(usable).groupBy("label", "vector")
-                    .agg(F.coalesce(F.min("vec_id"), F.lit(-1)).alias("rep"), F.count("*").alias("copies"))
+                    .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
                     .withColumn("point", F.monotonically_increasing_id()), "points")
     reach = math.sqrt(max(0.0, 2 - 2 * min_cosine)) + 1e-9
     sample = [r.vector for r in points.orderBy(F.xxhash64("point")).limit(AXES_SAMPLE).select("vector").collect()]
@@ -153,7 +152,7 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col: str = "
     pairs = (left.join(right, ["label", "size", "column"])
              .where((F.col("a") <= F.col("b")) & (F.col("column") == F.greatest("from_a", "from_b"))
                     & (apart <= reach * reach)).select("a", "b"))
-    held = ["points", "reps", "copies", "data"]
+    held = ["points", "copies", "data"]
     side = lambda s: blocks.select(F.col("block").alias(s), "size", *[F.col(c).alias(f"{c}_{s}") for c in held])
     work = pairs.join(side("a"), "a").join(side("b").drop("size"), "b")
     k = len(axes)
@@ -162,8 +161,7 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col: str = "
         for batch in batches:
             for r in batch.itertuples():
                 a, b = (np.frombuffer(x, float).reshape(-1, k + r.size) for x in (r.data_a, r.data_b))
-                (pa, ra, ca), (pb, rb, cb) = (tuple(np.frombuffer(x, "int64") for x in side) for side in (
-                    (r.points_a, r.reps_a, r.copies_a), (r.points_b, r.reps_b, r.copies_b)))
+                pa, ca, pb, cb = (np.frombuffer(x, "int64") for x in (r.points_a, r.copies_a, r.points_b, r.copies_b))
                 same = r.a == r.b
                 links_a = np.zeros(len(a), "int64")
                 links_b = links_a if same else np.zeros(len(b), "int64")
@@ -171,20 +169,19 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col: str = "
                 for i, j in _close_pairs(a, b, np.arange(len(a)), np.arange(len(b)), same, k, reach, min_cosine):
                     np.add.at(links_a, i, cb[j])
                     np.add.at(links_b, j, ca[i])
-                    x, y = local_roots(np.concatenate([x, ra[i]]), np.concatenate([y, rb[j]]))
+                    x, y = local_roots(np.concatenate([x, pa[i]]), np.concatenate([y, pb[j]]))
                 roots = dict(zip(x.tolist(), y.tolist()))
-                for p, reps, n in ((pa, ra, links_a), *([] if same else [(pb, rb, links_b)])):
+                for p, n in ((pa, links_a), *([] if same else [(pb, links_b)])):
                     hit = np.flatnonzero(n)
                     if len(hit):
-                        yield pd.DataFrame({"point": p[hit], "links": n[hit], "a": reps[hit],
-                                            "b": [roots[v] for v in reps[hit].tolist()]})
+                        yield pd.DataFrame({"point": p[hit], "links": n[hit], "root": [roots[v] for v in p[hit].tolist()]})
 
-    found = staged(work.mapInPandas(join, "point long, links long, a long, b long"), "vector-links")
-    groups = components(found.select("a", "b"))
+    found = staged(work.mapInPandas(join, "point long, links long, root long"), "vector-links")
+    groups = smallest_ids(points.selectExpr("point AS node", "id"), found.selectExpr("point AS a", "root AS b"))
     judged = (points.join(found.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")
-              .join(groups, F.col("rep") == F.col("node"), "left")
+              .join(groups.withColumnRenamed("node", "point"), "point")
               .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                      F.coalesce("component", "rep").alias("component_id")))
+                      "component_id"))
     linked = rows.where(usable).join(judged, ["label", "vector"], "left").select("vec_id", "n_links", "component_id")
     alone = rows.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"),
                                        F.col("vec_id").alias("component_id"))

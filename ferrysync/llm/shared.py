@@ -76,3 +76,10 @@ def components(links: DataFrame) -> DataFrame:
         state = after
     return (links.selectExpr("hi AS node", "lo AS component")
             .union(links.selectExpr("lo AS node", "lo AS component").distinct()))
+
+
+def smallest_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """For every ``node`` the smallest ``id`` borne by a node that it reaches through ``links``, as ``component_id``."""
+    at = nodes.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = at.groupBy("component").agg(F.min("id").alias("component_id"))
+    return at.join(least, "component").select("node", "component_id")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ferrysync.llm.shared import components, local_roots, staged, table
+from ferrysync.llm.shared import local_roots, smallest_ids, staged, table
 
 #: Segments of 16 bits: three span the grid, the last one orders the fingerprints of a cell.
 SEGMENTS = 4
@@ -66,30 +66,28 @@ def _linked(a: np.ndarray, b: np.ndarray, most: int):
 
 
 def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Groups of fingerprints linked by ``max_bits`` differing bits or fewer.
+    """Links ``(a, b)`` that join all fingerprints with ``max_bits`` differing bits or fewer into groups.
 
-    ``prints`` has distinct fingerprints ``fp`` with the smallest id ``rep`` that
-    bears each. Returns ``(node, component)`` over those ids; ids without a
-    link do not appear.
+    ``prints`` has distinct fingerprints ``fp``. Of the pairs found together
+    only as many are returned as connect their group.
     """
     ones = [F.bit_count(F.shiftrightunsigned("fp", 16 * i).bitwiseAND(0xFFFF)).alias(f"c{i}") for i in range(SEGMENTS)]
     grid = [f"c{i}" for i in range(SEGMENTS - 1)]
-    counted = prints.select("fp", "rep", *ones)
+    counted = prints.select("fp", *ones)
     # At most 17 ** 3 cells exist, whatever the number of fingerprints.
     sizes = counted.groupBy(*grid).agg(F.ceil(F.count("*") / CELL_ROWS).alias("parts"))
     cells = staged(counted.join(F.broadcast(sizes), grid)
                    .groupBy(*grid, F.expr("pmod(xxhash64(fp), parts)").alias("part"))
-                   .agg(F.sort_array(F.collect_list(F.struct(f"c{SEGMENTS - 1}", "fp", "rep"))).alias("rows"))
-                   .select(*grid, "part", F.col(f"rows.c{SEGMENTS - 1}").alias("ones"), F.col("rows.fp").alias("fps"),
-                           F.col("rows.rep").alias("reps")), "cells")
+                   .agg(F.sort_array(F.collect_list(F.struct(f"c{SEGMENTS - 1}", "fp"))).alias("rows"))
+                   .select(*grid, "part", F.col(f"rows.c{SEGMENTS - 1}").alias("ones"), F.col("rows.fp").alias("fps")),
+                   "cells")
     steps = [d for d in product(range(-max_bits, max_bits + 1), repeat=SEGMENTS - 1)
              if sum(map(abs, d)) <= max_bits and d >= (0,) * (SEGMENTS - 1)]
     moves = F.array(*[F.struct(*[F.lit(x).alias(f"d{i}") for i, x in enumerate(d)]) for d in steps])
     left = (cells.withColumn("move", F.explode(moves))
             .select(*[(F.col(c) + F.col(f"move.d{i}")).alias(c) for i, c in enumerate(grid)],
                     F.expr(" + ".join(f"abs(move.d{i})" for i in range(SEGMENTS - 1))).alias("moved"),
-                    F.col("part").alias("part_a"), F.col("ones").alias("ones_a"), F.col("fps").alias("fps_a"),
-                    F.col("reps").alias("reps_a"))
+                    F.col("part").alias("part_a"), F.col("ones").alias("ones_a"), F.col("fps").alias("fps_a"))
             .where(" AND ".join(f"{c} BETWEEN 0 AND 16" for c in grid)))
     met = left.join(cells, grid).where("moved > 0 OR part_a <= part")
 
@@ -97,17 +95,16 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
         for batch in batches:
             x = y = np.zeros(0, "int64")
             for r in batch.itertuples():
-                a, b, ra, rb = (np.asarray(v, "int64") for v in (r.fps_a, r.fps, r.reps_a, r.reps))
+                a, b = np.asarray(r.fps_a, "int64"), np.asarray(r.fps, "int64")
                 ones_a, ones_b = np.asarray(r.ones_a), np.asarray(r.ones)
                 for n in np.unique(ones_a):
                     p, q = np.searchsorted(ones_a, [n, n + 1])
                     s, t = np.searchsorted(ones_b, [n - max_bits + r.moved, n + max_bits - r.moved + 1])
                     for i, j in _linked(a[p:q].view("uint64"), b[s:t].view("uint64"), max_bits):
-                        x, y = local_roots(np.concatenate([x, ra[p + i]]), np.concatenate([y, rb[s + j]]))
+                        x, y = local_roots(np.concatenate([x, a[p + i]]), np.concatenate([y, b[s + j]]))
             yield pd.DataFrame({"a": x, "b": y})
 
-    return components(met.select("moved", "ones_a", "fps_a", "reps_a", "ones", "fps", "reps")
-                      .mapInPandas(verify, "a long, b long"))
+    return met.select("moved", "ones_a", "fps_a", "ones", "fps").mapInPandas(verify, "a long, b long")
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, id_col: str = "doc_id",
@@ -119,17 +116,26 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, i
     ``fingerprint`` (16 hexadecimal digits) and ``component_id`` (smallest id
     reachable, its own included), one row per input row; other columns are
     ignored. Null, empty and blank texts have fingerprint zero and are linked
-    like any other. Equal fingerprints are compared once. An empty table gives
-    an empty result.
+    like any other. Equal fingerprints are compared once. A group without any
+    id has a null ``component_id``. An empty table gives an empty result.
     """
     rows = staged(docs.select(F.col(id_col).cast("long").alias("doc_id"),
                               fingerprints(text_col, shingle_words).alias("fp")), "fingerprints")
-    prints = rows.groupBy("fp").agg(F.coalesce(F.min("doc_id"), F.lit(-1)).alias("rep"))
-    groups = linked_fingerprints(prints, max_bits)
-    found = prints.join(groups, F.col("rep") == F.col("node"), "left").select("fp", F.coalesce("component", "rep")
-                                                                              .alias("component_id"))
-    return rows.join(found, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
-                                         "component_id")
+    prints = rows.groupBy("fp").agg(F.min("doc_id").alias("id"))
+    found = smallest_ids(prints.withColumnRenamed("fp", "node"), linked_fingerprints(prints, max_bits))
+    return rows.join(found.withColumnRenamed("node", "fp"), "fp").select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def without_near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, id_col: str = "doc_id",
+                        text_col: str = "text") -> DataFrame:
+    """``docs`` with the document of the smallest id of every group, all its columns unchanged.
+
+    Rows that share an id are one document; so are those without an id.
+    """
+    groups = simhash_groups(docs, shingle_words, max_bits, id_col, text_col)
+    stay = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_stays")).distinct()
+    return docs.join(stay, F.col(id_col).eqNullSafe(F.col("_stays")), "left_semi")
 
 
 def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

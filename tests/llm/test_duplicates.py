@@ -14,7 +14,7 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 from ferrysync.llm import embedding_links, simhash_links
 from ferrysync.llm.embedding_links import linked_vectors
 from ferrysync.llm.exact_copies import exact_copies, without_exact_copies
-from ferrysync.llm.shared import components
+from ferrysync.llm.shared import components, smallest_ids
 from ferrysync.llm.simhash_links import linked_fingerprints, simhash_groups
 from reference import groups_of
 
@@ -110,9 +110,10 @@ def test_fingerprints_at_every_distance_are_found(spark, monkeypatch):
             prints.add(y - 2**64 if y >= 2**63 else y)
     rows = [(x, i) for i, x in enumerate(sorted(prints))]
     groups = groups_of([r[1] for r in rows], lambda i, j: ((rows[i][0] ^ rows[j][0]) & (2**64 - 1)).bit_count() <= 4)
-    found = linked_fingerprints(spark.createDataFrame(rows, "fp long, rep long"), 4)
-    got = {r.node: r.component for r in found.collect()}
-    assert [got.get(i, i) for _, i in rows] == groups
+    nodes = spark.createDataFrame(rows, "node long, id long")
+    found = smallest_ids(nodes, linked_fingerprints(nodes.withColumnRenamed("node", "fp"), 4))
+    got = {r.node: r.component_id for r in found.collect()}
+    assert [got[x] for x, _ in rows] == groups
 
 
 def test_exact_copies(spark):
