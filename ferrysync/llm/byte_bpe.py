@@ -19,12 +19,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrysync.llm.shared import table
+from ferrysync.llm.shared import in_short_batches, table
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a task remembers, matrix cells at once, and the width from which rows are merged one by one.
-WORD_MEMO, CELLS, WIDE = 1_000_000, 1 << 20, 512
+WORD_MEMO, CELLS, WIDE = 300_000, 1 << 20, 512
 NONE = np.int32(2**31 - 1)
 
 
@@ -89,6 +89,7 @@ class ByteBpe:
         self.words = {rank: word for word, rank in self.ranks.items()}
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], "int32")
         self.pairs = PairTable(self.ranks)
+        self.known: dict[str, bytes] = {}  # ids of words, for all tasks that a Python worker runs
         self.split = regex.compile(PATTERN).findall
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
@@ -141,12 +142,13 @@ def encoded(text: str, rank_file: str) -> F.Column:
     """Token ids of the texts in column ``text`` as little-endian unsigned 32-bit integers; null counts as empty."""
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe, known = vocabulary(rank_file), {}
+        bpe = vocabulary(rank_file)
         for texts in batches:
             split = [bpe.split(t or "") for t in texts]
-            if len(known) > WORD_MEMO:
-                known = {}
-            known |= bpe.encode_words(list({w for words in split for w in words if w not in known}))
+            if len(bpe.known) > WORD_MEMO:
+                bpe.known = {}
+            known = bpe.known
+            known |= bpe.encode_words(list(set().union(*split).difference(known)))
             yield pd.Series([b"".join(map(known.__getitem__, words)) for words in split])
 
     return encode(text)
@@ -169,7 +171,7 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the number of tokens and the SHA-256 of the ids and of the decoded bytes.
     """
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    ids = table(spark, tables_dir, "documents").select("doc_id", encoded("text", rank_file).alias("ids"))
+    ids = in_short_batches(table(spark, tables_dir, "documents")).select("doc_id", encoded("text", rank_file).alias("ids"))
     return ids.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decoded("ids", rank_file), 256)
                       .alias("decoded_sha256"))

@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrysync.llm.shared import table
+from ferrysync.llm.shared import in_short_batches, table
 
 #: Labelled texts per language that the classifier is fitted on, and languages at most.
 SAMPLE_PER_LANGUAGE, LANGUAGES = 800, 200
@@ -93,7 +93,7 @@ def train(texts: list[str], labels: list[str], seed: int = 0) -> LanguageModel:
 
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Fit a model on at most ``SAMPLE_PER_LANGUAGE`` texts of each label, drawn by a hash of their ids."""
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    rows = in_short_batches(labelled).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) * F.col("count") < F.lit(SAMPLE_PER_LANGUAGE << 30)

@@ -20,13 +20,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrysync.llm.shared import staged, table
+from ferrysync.llm.shared import in_short_batches, staged, table
 
 #: Classes in all (0 stands for the ends of a text), those of single words, and words with a frequency of their own.
 CLASSES, SINGLE, WORDS = 64, 40, 20_000
 EMBEDDING, HIDDEN, STEPS, RATE = 16, 48, 400, 0.02
 #: Words that a task counts or remembers before it starts anew.
-WORD_MEMO = 1_000_000
+WORD_MEMO = 300_000
 
 
 def ending_class(word: str) -> int:
@@ -131,7 +131,7 @@ def train_network(counts: np.ndarray, seed: int = 0) -> np.ndarray:
 
 def fit_masked_model(docs: DataFrame, text_col: str = "text") -> MaskedModel:
     """Fit the model to every text of ``docs``."""
-    texts = docs.select(F.col(text_col).alias("text"))
+    texts = in_short_batches(docs).select(F.col(text_col).alias("text"))
     counts = staged(word_counts(texts), "words")
     top = counts.orderBy(F.desc("n"), "word").limit(WORDS).collect()
     words, class_of = [r.word for r in top], _classes([r.word for r in top])

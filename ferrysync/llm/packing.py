@@ -12,20 +12,22 @@ from __future__ import annotations
 
 import math
 import os
+from array import array
 from bisect import bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ferrysync.llm.shared import staged, table, tasks_for
+from ferrysync.llm.shared import in_short_batches, staged, table, tasks_for
 
 CAPACITY = 2048
 #: Words whose ids a task remembers, branches the search opens, and fillings it weighs in each.
-WORD_MEMO, BRANCHES, FILLINGS, TRIES = 1_000_000, 20_000, 4, 3_000
+WORD_MEMO, BRANCHES, FILLINGS, TRIES = 600_000, 20_000, 4, 3_000
 #: Pieces of one length that one task numbers.
 NUMBERED_ROWS = 200_000
 
@@ -151,6 +153,37 @@ def complete_bins(counts: dict[int, int], capacity: int) -> list[tuple[Pattern,
     return best
 
 
+class WordTokenizer:
+    """A tokenizer that remembers the ids of words; no token of it spans white space."""
+
+    def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.known = Tokenizer.from_file(tokenizer_file), {"": b""}
+
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """Ids of every text as little-endian unsigned 32-bit integers."""
+        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        if len(self.known) > WORD_MEMO:
+            self.known = {"": b""}
+        known = self.known
+        # Letters and a sign after them are tokens apart, and case does not count.
+        new = {w: (w[:-1].lower(), w[-1]) if w.isascii() and w[-1] in ",." and w[:-1].isalpha() else
+               (w.lower(),) if w.isascii() and w.isalpha() else (w,) for w in set().union(*split).difference(known)}
+        parts = list({p for of in new.values() for p in of}.difference(known))
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+            known[part] = array("I", found.ids).tobytes()
+        known |= {w: b"".join(map(known.__getitem__, of)) for w, of in new.items()}
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+
+@cache
+def word_tokenizer(tokenizer_file: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs."""
+    return WordTokenizer(tokenizer_file)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every document, ended by ``end_id`` and cut at ``capacity`` ids.
@@ -160,26 +193,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     that holds only ``end_id``.
     """
     @F.pandas_udf("array<binary>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        from tokenizers import Tokenizer
+    def encode(texts: pd.Series) -> pd.Series:
+        end = array("I", [end_id]).tobytes()
+        return pd.Series([[ids[i: i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)]
+                          for ids in (found + end for found in word_tokenizer(tokenizer_file).encode(texts))])
 
-        tokenizer, known = Tokenizer.from_file(tokenizer_file), {"": b""}
-        end = np.array([end_id], "<u4").tobytes()
-        for texts in batches:
-            # No token spans white space, so the ids of a text are those of its words in turn.
-            split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-            if len(known) > WORD_MEMO:
-                known = {"": b""}
-            new = list({w for words in split for w in words if w not in known})
-            for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-            out = []
-            for words in split:
-                ids = b"".join(map(known.__getitem__, words)) + end
-                out.append([ids[i: i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)])
-            yield pd.Series(out)
-
-    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.posexplode(encode(text_col)).alias("piece", "ids"))
+    return (in_short_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"), F.posexplode(encode(text_col)).alias("piece", "ids"))
             .select("doc_id", "piece", (F.col("piece").cast("long") * capacity).alias("start"),
                     (F.length("ids") / 4).cast("long").alias("length"), "ids"))
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrysync.llm.shared import table
+from ferrysync.llm.shared import in_short_batches, table
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -232,7 +232,7 @@ def added_spans(text: str, base: list[Span], weights: dict[str, np.ndarray]) ->
 
 def fit_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> dict[str, np.ndarray]:
     """Train on at most ``SAMPLE_TEXTS`` texts that hold a number of seven digits or an @ sign, drawn by a hash of their ids."""
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(
+    rows = in_short_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(
         F.col("text").contains("@") | F.col("text").rlike("[0-9][0-9 ().-]{5,}[0-9]"))
     return train([r.text for r in rows.orderBy(F.xxhash64("id")).limit(SAMPLE_TEXTS).collect()])
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ferrysync.llm.shared import staged, table, tasks_for
+from ferrysync.llm.shared import in_short_batches, staged, table, tasks_for
 
 MATCH = 400
 #: Bytes at an anchor that tell it from others; each matching string holds them whole.
@@ -112,7 +112,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     they are. An empty table gives an empty result.
     """
     raw = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    rows = docs.select(F.col(id_col).alias("doc_id"), raw.alias("raw"), F.unhex(F.md5(raw)).alias("text_key"))
+    rows = in_short_batches(docs).select(F.col(id_col).alias("doc_id"), raw.alias("raw"), F.unhex(F.md5(raw)).alias("text_key"))
 
     @F.pandas_udf("array<struct<anchor long, content long, start int, strings int>>")
     def runs_of(texts: pd.Series) -> pd.Series:

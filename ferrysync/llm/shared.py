@@ -11,6 +11,19 @@ from pyspark.sql import functions as F
 from ferrysync.session import new_work_dir
 
 
+#: Bytes of texts that a task hands to Python at once.
+BATCH_BYTES = 4 << 20
+
+
+def in_short_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, whose texts Python functions get in batches of bounded size, however long they are.
+
+    The bound is a setting of the session, since Spark reads it when a job starts.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 

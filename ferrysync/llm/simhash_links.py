@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ferrysync.llm.shared import local_roots, smallest_ids, staged, table
+from ferrysync.llm.shared import in_short_batches, local_roots, smallest_ids, staged, table
 
 #: Segments of 16 bits: three span the grid, the last one orders the fingerprints of a cell.
 SEGMENTS = 4
@@ -119,7 +119,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, i
     like any other. Equal fingerprints are compared once. A group without any
     id has a null ``component_id``. An empty table gives an empty result.
     """
-    rows = staged(docs.select(F.col(id_col).cast("long").alias("doc_id"),
+    rows = staged(in_short_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"),
                               fingerprints(text_col, shingle_words).alias("fp")), "fingerprints")
     prints = rows.groupBy("fp").agg(F.min("doc_id").alias("id"))
     found = smallest_ids(prints.withColumnRenamed("fp", "node"), linked_fingerprints(prints, max_bits))
