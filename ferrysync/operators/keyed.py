@@ -234,7 +234,7 @@ def admit_inserts(candidates: DataFrame, keys: tuple[UniqueKey, ...], target: Da
         free, target_dups = candidates, candidates.where(F.lit(False))
 
     # Key values held by more than one free row, for all counted keys in one
-    # aggregation (values compared as text, structs as JSON).
+    # aggregation (values compared as text).
     counted = [k for k in keys if k not in distinct_keys]
     if not counted:
         return free, target_dups
@@ -289,11 +289,12 @@ def admit_inserts(candidates: DataFrame, keys: tuple[UniqueKey, ...], target: Da
 
 
 def _as_text(column: Column, data_type: DataType) -> Column:
-    """A key value as text that is equal exactly when the values are: structs as JSON, others cast."""
+    """A key value as text that is equal exactly when the values are: structs as JSON of their parts' text, others cast."""
     if isinstance(data_type, StringType):
         return column
     if isinstance(data_type, StructType):
-        return F.when(column.isNotNull(), F.to_json(column))
+        parts = F.struct(*[column[f.name].cast("string").alias(f.name) for f in data_type.fields])
+        return F.when(column.isNotNull(), F.to_json(parts))
     return column.cast("string")
 
 

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from .constraints import REASON, TargetSpec, violation_reason
 from .keyed import ORD
 
+KEY = "_key_parts"
+
 
 def apply_updates(target: DataFrame, incoming: DataFrame, key_cols: list[str],
                   spec: TargetSpec) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -28,35 +30,40 @@ def apply_updates(target: DataFrame, incoming: DataFrame, key_cols: list[str],
     The winning updates hold the key and listed columns; a database target
     can merge them in place instead of taking the whole new target.
     """
+    # Keys are compared as a whole, so that a NULL part equals a NULL part.
+    target = target.withColumn(KEY, F.struct(*key_cols))
+    incoming = incoming.withColumn(KEY, F.struct(*key_cols))
     listed = [c for c in incoming.columns if c not in key_cols and not c.startswith("_")]
-    others = [c for c in target.columns if c not in key_cols and c not in listed]
-    renamed = incoming.select(*key_cols, ORD, *[F.col(c).alias(f"_u_{c}") for c in listed])
+    others = [c for c in spec.columns if c not in key_cols and c not in listed and c in target.columns]
+    renamed = incoming.select(KEY, *key_cols, ORD, *[F.col(c).alias(f"_u_{c}") for c in listed])
 
-    matched = renamed.join(target.select(*key_cols, *others), key_cols, "inner")
-    would_be = matched.select(*key_cols, ORD, *[F.col(f"_u_{c}").alias(c) for c in listed], *others)
+    matched = renamed.join(target.select(KEY, *others), KEY, "inner")
+    would_be = matched.select(KEY, *key_cols, ORD, *[F.col(f"_u_{c}").alias(c) for c in listed], *others)
     would_be = would_be.withColumn(REASON, violation_reason(spec, [c for c in spec.columns]))
 
-    unmatched = incoming.join(target.select(*key_cols), key_cols, "left_anti")
+    unmatched = incoming.join(target.select(KEY), KEY, "left_anti")
     new_rows = unmatched.select(*[F.col(c) if c in unmatched.columns else F.lit(None).cast(t).alias(c)
-                                  for c, t in ((f.name, f.dataType) for f in spec.schema.fields)], ORD)
+                                  for c, t in ((f.name, f.dataType) for f in spec.schema.fields)], ORD, KEY)
     new_rows = new_rows.withColumn(REASON, violation_reason(spec, spec.columns))
 
     good = would_be.where(F.col(REASON).isNull())
     payload = F.struct(F.col(ORD).alias("o"), *[F.col(c) for c in listed])
-    winners = (good.groupBy(*key_cols).agg(F.max(payload).alias("_w"))
-               .select(*key_cols, F.lit(True).alias("_hit"),
+    winners = (good.groupBy(KEY).agg(F.max(payload).alias("_w"))
+               .select(KEY, F.lit(True).alias("_hit"),
                        *[F.col(f"_w.{c}").alias(f"_u_{c}") for c in listed]))
-    updated = target.join(winners, key_cols, "left").select(
+    updated = target.join(winners, KEY, "left").select(
         *[F.when(F.col("_hit"), F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c) if c in listed else F.col(c)
-          for c in target.columns])
-    inserts = new_rows.where(F.col(REASON).isNull()).select(*target.columns)
+          for c in target.columns if c != KEY])
+    row = F.struct(*[F.col(c) for c in updated.columns])
+    inserts = (new_rows.where(F.col(REASON).isNull()).groupBy(KEY).agg(F.max_by(row, ORD).alias("_row"))
+               .select("_row.*"))
     if inserts.columns:
         updated = updated.unionByName(inserts)
 
-    bad_cols = list(incoming.columns)
+    bad_cols = [c for c in incoming.columns if c != KEY]
     rejected = (would_be.where(F.col(REASON).isNotNull())
                 .select(*[c for c in bad_cols if c in would_be.columns], REASON)
                 .unionByName(new_rows.where(F.col(REASON).isNotNull())
                              .select(*[c for c in bad_cols if c in new_rows.columns], REASON)))
-    changes = winners.select(*key_cols, *[F.col(f"_u_{c}").alias(c) for c in listed])
+    changes = winners.select(*[F.col(f"{KEY}.{c}").alias(c) for c in key_cols], *[F.col(f"_u_{c}").alias(c) for c in listed])
     return updated, rejected, changes

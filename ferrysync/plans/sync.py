@@ -19,7 +19,7 @@ only schemas, counts and the report reach the driver.
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,10 +98,6 @@ class SyncReport:
         return spark.createDataFrame([row], schema)
 
 
-class JobFailed(RuntimeError):
-    pass
-
-
 def column_pairs(source_columns: list[str], writer_columns, target_columns: list[str]) -> tuple[list[tuple[str, str]], str]:
     """(source column, target column) pairs of a job; fails before any write.
 
@@ -164,6 +160,22 @@ def unique_order_keys(job: SyncJob, spec: TargetSpec) -> tuple:
     return tuple(k for k in spec.keys if k.columns == tuple(order_by) and not k.fold_case)
 
 
+def with_checked_order(job: SyncJob, source: DataFrame, spec: TargetSpec) -> SyncJob:
+    """The job, no longer relying on its order column where the source repeats a value of it.
+
+    Keyed loads decide by the order of the rows; where the column that is
+    declared unique is not, rows need ids of their own to be told apart.
+    """
+    order_by = job.order_by or (list(spec.primary().columns) if spec.primary() else [])
+    if not job.order_unique or job.writer.write_mode == "update" or not spec.keys or ORD in source.columns:
+        return job
+    mapped, _ = map_to_target(source, job.writer.columns, spec.columns)
+    order_by = [c for c in order_by if c in mapped.columns]
+    if not order_by or mapped.groupBy(*order_by).count().where("count > 1").take(1):
+        return replace(job, order_unique=False)
+    return job
+
+
 def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame, target) -> SyncReport:
     """Run one job against a target and return its report.
 
@@ -182,6 +194,7 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
     report.target_before = target.count()
     try:
         src = source if isinstance(source, DataFrame) else load_source(source, job.reader)
+        job = with_checked_order(job, src, spec)
         tagged, report.mapping = prepare(src, job, spec)
         source_ordered = ORD in src.columns
     except (MappingError, ValueError) as exc:
@@ -208,6 +221,7 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
         report.target_rows = report.target_before
         return _fail(report, "error limit exceeded")
 
+    before = target.current_paths() if job.writer.pre_sql and hasattr(target, "restore") else None
     if not _run_statements(target, "pre", job.writer.pre_sql, report):
         report.target_rows = target.count()
         return report
@@ -234,8 +248,7 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
             written = report.source_rows - report.rejected
             if job.error_limit.exceeded(report.rejected, written):
                 _record_rejects(job, report)
-                report.target_rows = target.count()
-                return _fail(report, "error limit exceeded")
+                return _fail_load(target, before, report, "error limit exceeded")
             target.append(accepted.select(*[c for c in spec.columns if c in accepted.columns]))
             report.written = written
             report.accepted = accepted
@@ -263,16 +276,14 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
             written = report.source_rows - report.rejected
             if job.error_limit.exceeded(report.rejected, written):
                 _record_rejects(job, report)
-                report.target_rows = target.count()
-                return _fail(report, "error limit exceeded")
+                return _fail_load(target, before, report, "error limit exceeded")
             if hasattr(target, "apply_update"):
                 target.apply_update(changes, key_cols)
             else:
                 target.commit(new_target)
             report.written = written
     except Exception as exc:
-        report.target_rows = target.count()
-        return _fail(report, f"load: {exc}")
+        return _fail_load(target, before, report, f"load: {exc}")
     report.elapsed_ms = max(1, int((time.monotonic() - started) * 1000))
 
     _record_rejects(job, report)
@@ -298,7 +309,8 @@ def _run_statements(target, phase: str, statements, report: SyncReport) -> bool:
             result = target.execute(statement)
         except Exception as exc:
             report.statements.append((phase, position, statement, None))
-            _fail(report, f"{phase}-load statement {position} failed: {statement}: {exc}")
+            written = report.written  # rows that a load has committed stay, whatever follows it
+            _fail(report, f"{phase}-load statement {position} failed: {statement}: {exc}").written = written
             return False
         report.statements.append((phase, position, statement, result))
         if statement.strip().lower().startswith("truncate"):
@@ -318,10 +330,18 @@ def _fail(report: SyncReport, reason: str) -> SyncReport:
     return report
 
 
+def _fail_load(target, before: list[str] | None, report: SyncReport, reason: str) -> SyncReport:
+    """Fail after the pre-load statements; a target that keeps versions gets back the rows it had before them."""
+    if before is not None:
+        target.restore(before)
+    report.target_rows = target.count()
+    return _fail(report, reason)
+
+
 def statements_df(spark: SparkSession, report: SyncReport) -> DataFrame:
     schema = "phase string, position int, statement string, result bigint"
     return spark.createDataFrame(report.statements, schema)
 
 
 __all__ = ["ReaderSpec", "WriterSpec", "SyncJob", "SyncReport", "ErrorLimit", "run_sync",
-           "map_to_target", "JobFailed", "statements_df"]
+           "map_to_target", "statements_df"]

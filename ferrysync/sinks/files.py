@@ -113,10 +113,16 @@ class FileTarget:
         reads and rewrites only the buckets its rows fall in; the new version
         lists the untouched bucket folders of the previous one as included.
         The first upsert into a target that is not bucketed yet rewrites it
-        whole, in buckets.
+        whole, in buckets. Their number is kept with the target, and later
+        upserts go by it whatever ``buckets`` says.
         """
         from ..operators.keyed import upsert
 
+        fs.mkdirs(self.spark, self.path)
+        stored = fs.read_text(self.spark, f"{self.path}/_buckets")
+        if stored is None:
+            fs.write_text(self.spark, f"{self.path}/_buckets", str(buckets))
+        buckets = int(stored or buckets)
         where = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets))
         folders = self._bucket_folders()
         incoming = df.select(*self.spec.columns)
@@ -132,7 +138,7 @@ class FileTarget:
         out = self._next_path()
         fs.mkdirs(self.spark, self.path)
         fs.write_text(self.spark, f"{out}.includes", "".join(f"{p}\n" for p in keep), overwrite=True)
-        (self._ordered(merged).withColumn("bucket", where).repartition("bucket")
+        (self._ordered(merged).withColumn("bucket", where).hint("rebalance", "bucket")  # splits large buckets
          .write.partitionBy("bucket").mode("errorifexists").parquet(out))
         return out
 
@@ -191,9 +197,13 @@ class FileTarget:
         ordered.write.format(self.fmt).options(**self._options(self.fmt)).mode("errorifexists").save(out)
         return out
 
-    def append(self, df: DataFrame) -> str:
+    def restore(self, paths: list[str]) -> str:
+        """Make the rows in ``paths``, the folders of an earlier version, live again without copying them."""
+        return self.append(self.spark.createDataFrame([], self.spec.schema), included=paths)
+
+    def append(self, df: DataFrame, included: list[str] | None = None) -> str:
         """Add rows without rewriting the live data: the new version lists it as included."""
-        included = self.current_paths()
+        included = self.current_paths() if included is None else included
         out = self._next_path()
         fs.mkdirs(self.spark, self.path)
         ordered = self._ordered(df)

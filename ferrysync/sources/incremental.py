@@ -71,7 +71,7 @@ def parse_mark(value: str | None, kind: str):
         return None
     value = value.strip()
     if kind == "timestamp":
-        return datetime.strptime(value, "%Y-%m-%d %H:%M:%S")
+        return datetime.fromisoformat(value)
     return int(value)
 
 
@@ -91,7 +91,7 @@ class MarkStore:
     def save(self, job: str, column: str, value, status: str = "success") -> None:
         current = self.read()
         next_id = (current.agg(F.max("mark_id")).first()[0] or 0) + 1
-        text = value.strftime("%Y-%m-%d %H:%M:%S") if isinstance(value, datetime) else str(value)
+        text = str(value)  # a time keeps its fraction
         row = self.spark.createDataFrame(
             [(next_id, job, column, text, datetime.now(), status)], MARKS_SCHEMA)
         self.target.append(row)

@@ -6,17 +6,15 @@ replaced, new keys are added, and the result is committed as the target's
 next version. The target is kept in hash buckets of the key, so a batch
 rewrites only the buckets its keys fall in.
 
-Progress lives in the stream's checkpoint; a micro-batch that is replayed
-after a stop finds its own committed marker and is skipped, and since the
-upsert is idempotent a replay would change nothing anyway. A stop at any
-point therefore neither loses nor doubles a row.
+Progress lives in the stream's checkpoint. A micro-batch that is replayed
+after a stop changes nothing, since the upsert is idempotent, so a stop at any
+point neither loses nor doubles a row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .. import fs
 from ..operators.keyed import last_per_key
 from ..sinks.files import FileTarget
 
@@ -25,13 +23,8 @@ def upsert_batches(target: FileTarget, key_cols: list[str], order_cols: list[str
     """A ``foreachBatch`` function that upserts each micro-batch into ``target``."""
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        marker = f"{target.path}/_epochs/{epoch}"
-        if fs.exists(spark, marker):
-            return
         latest = last_per_key(batch.select(*target.spec.columns), key_cols, order_cols)
         target.upsert_by_key(latest, key_cols, buckets)
-        fs.write_text(spark, marker, str(epoch), overwrite=True)
 
     return apply
 
