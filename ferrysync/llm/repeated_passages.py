@@ -24,7 +24,7 @@ from ferrysync.llm.shared import in_short_batches, staged, table, tasks_for
 
 MATCH = 400
 #: Bytes at an anchor that tell it from others; each matching string holds them whole.
-ANCHOR = 64
+ANCHOR = 200
 #: Suffixes that one task sorts, and runs of one batch.
 TASK_SUFFIXES, BATCH_RUNS = 300_000, 256
 MIX = np.uint64(0x9E3779B97F4A7C15)
