@@ -234,7 +234,9 @@ def fit_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     """Train on at most ``SAMPLE_TEXTS`` texts that hold a number of seven digits or an @ sign, drawn by a hash of their ids."""
     rows = in_short_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(
         F.col("text").contains("@") | F.col("text").rlike("[0-9][0-9 ().-]{5,}[0-9]"))
-    return train([r.text for r in rows.orderBy(F.xxhash64("id")).limit(SAMPLE_TEXTS).collect()])
+    # Only hashes are sorted; texts reach the driver once the last hash that counts is known.
+    last = rows.select(F.xxhash64("id").alias("draw")).orderBy("draw").limit(SAMPLE_TEXTS).agg(F.max("draw")).first()[0]
+    return train([r.text for r in rows.where(F.xxhash64("id") <= F.lit(last)).limit(SAMPLE_TEXTS).collect()])
 
 
 def personal_spans(text: str, weights: dict[str, np.ndarray]) -> Column:
