@@ -17,6 +17,7 @@ from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
+from heapq import nsmallest
 
 import numpy as np
 import pandas as pd
@@ -26,8 +27,10 @@ from pyspark.sql import functions as F
 from ferrysync.llm.shared import in_short_batches, staged, table, tasks_for
 
 CAPACITY = 2048
-#: Words whose ids a task remembers, branches the search opens, and fillings it weighs in each.
-WORD_MEMO, BRANCHES, FILLINGS, TRIES = 600_000, 20_000, 4, 3_000
+#: Words whose ids a task remembers.
+WORD_MEMO = 600_000
+#: Effort of the search: branches it opens; in each, fillings it tries, pieces it looks at and fillings it compares.
+BRANCHES, FILLINGS, TRIES, WEIGHED = 6_000, 4, 1_000, 32
 #: Pieces of one length that one task numbers.
 NUMBERED_ROWS = 200_000
 
@@ -101,7 +104,7 @@ def fillings(counts: Counter, room: int) -> list[Pattern]:
 
     extend((), room, room)
     best: list[Pattern] = []
-    for pattern in sorted(found, key=lambda p: (found[p], len(p))):
+    for pattern in nsmallest(WEIGHED, found, key=lambda p: (found[p], len(p))):
         if not any(_dominates(b, pattern) for b in best):
             best.append(pattern)
         if len(best) == FILLINGS:
