@@ -168,17 +168,18 @@ class WordTokenizer:
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > WORD_MEMO:
-            self.known = {"": b""}
+        words = set().union(*split)
+        if len(self.known) > WORD_MEMO:  # only words in use stay
+            self.known = {"": b""} | {w: self.known[w] for w in words.intersection(self.known)}
         known = self.known
         # Letters and a sign after them are tokens apart, and case does not count.
         new = {w: (w[:-1].lower(), w[-1]) if w.isascii() and w[-1] in ",." and w[:-1].isalpha() else
-               (w.lower(),) if w.isascii() and w.isalpha() else (w,) for w in set().union(*split).difference(known)}
+               (w.lower(),) if w.isascii() and w.isalpha() else (w,) for w in words.difference(known)}
         parts = list({p for of in new.values() for p in of}.difference(known))
         for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
             known[part] = array("I", found.ids).tobytes()
         known |= {w: b"".join(map(known.__getitem__, of)) for w, of in new.items()}
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        return [b"".join(map(known.__getitem__, text)) for text in split]
 
 
 @cache
