@@ -33,6 +33,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in ``path``."""
+    fs, jpath = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(jpath)]
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, path)
     fs.mkdirs(jpath)

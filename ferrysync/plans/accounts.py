@@ -179,6 +179,27 @@ def resume_accounts(spark: SparkSession, accounts: DataFrame, marks: MarkStore,
     return report
 
 
+def reload_region(accounts: DataFrame, target: FileTarget, region: str) -> int:
+    """Replace one region's accounts in ``target`` by those of ``accounts``, in one version; the rows loaded.
+
+    An account belongs to the region whose code its ``org_no`` starts with.
+    Accounts gone from the region vanish, accounts that moved into it move, and
+    all other rows stay. If the region's rows read back are not as many as were
+    loaded, the target gets its earlier rows back and the reload fails.
+    """
+    inside = F.coalesce(F.col("org_no").startswith(region), F.lit(False))
+    incoming = dedupe_accounts(accounts.where(inside)).checkpoint()
+    loaded, before = incoming.count(), target.current_paths()
+    moved = incoming.select(F.col("cons_id").alias("moved_id"))
+    kept = target.read().where(~inside).join(moved, F.col("cons_id").eqNullSafe(F.col("moved_id")), "left_anti")
+    target.commit(kept.unionByName(incoming))
+    found = target.read().where(inside).count()
+    if found != loaded:
+        target.restore(before)
+        raise RuntimeError(f"region {region} holds {found} accounts after a load of {loaded}")
+    return loaded
+
+
 def marks_store(spark: SparkSession, tables_dir: str, label: str) -> MarkStore:
     """A mark store that starts from the saved marks table."""
     return MarkStore(spark, FileTarget(spark, new_work_dir(spark, label), TargetSpec(MARKS_SCHEMA),

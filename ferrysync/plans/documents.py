@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.jobdoc import check_document, document_problem, parse_document, redacted
+from ..functions.jobdoc import check_document, document_problem, parse_document, redacted, run_plan
 from ..operators.constraints import TargetSpec
 from ..operators.quality import ErrorLimit
 from ..session import new_work_dir
@@ -49,6 +49,12 @@ def redact_job_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("job_id", redacted(F.col("body")).alias("redacted"))
 
 
+def job_run_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every valid document will read and how it will write, with all defaults filled in."""
+    docs = read_table(spark, tables_dir, "job_docs").where(document_problem(F.col("body")).isNull())
+    return docs.select("job_id", run_plan(F.col("body")).alias("plan")).select("job_id", "plan.*")
+
+
 def job_from_document(doc: dict) -> tuple[SyncJob, str, dict]:
     """The sync job a valid document describes, its writer table and the reader parameters."""
     entry = doc["job"]["content"][0]
@@ -83,8 +89,11 @@ def _bind_target(spark: SparkSession, tables_dir: str, table: str, source: DataF
     return FileTarget(spark, new_work_dir(spark, f"doc-{name}"), TargetSpec(schema), name=table)
 
 
-def run_document(spark: SparkSession, tables_dir: str, body: str) -> SyncReport:
-    """Validate one job document, bind its endpoints, run it and return the report."""
+def run_document(spark: SparkSession, tables_dir: str, body: str, target: FileTarget | None = None) -> SyncReport:
+    """Validate one job document, bind its endpoints, run it and return the report.
+
+    The writer's table is ``target``, or one made for the document.
+    """
     problem = check_document(body)
     if problem:
         report = SyncReport(outcome="invalid", reason=problem)
@@ -101,7 +110,7 @@ def run_document(spark: SparkSession, tables_dir: str, body: str) -> SyncReport:
         ranges = max(1, math.ceil(source.count() / int(rp.get("batchSize", 20000))))
         whole = source
         source = read_by_ranges(lambda p: whole.where(p), key_range_predicates(whole, key, ranges))
-    target = _bind_target(spark, tables_dir, writer_table, source, job)
+    target = target or _bind_target(spark, tables_dir, writer_table, source, job)
     job.order_by = [c for c in ("id", "cons_id") if c in source.columns][:1] or None
     job.order_unique = job.order_by == ["id"]
     return run_sync(spark, job, source, target)

@@ -375,6 +375,22 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- bulk loads --------------------------------------------------------------
 
+BULK_COPY_SCHEMA = ("source_rows bigint, rejected bigint, written bigint, target_rows bigint, seconds double, "
+                    "rows_per_second double, cores int")
+
+
+def bulk_users_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy ``bulk_users`` into an emptied users target in replace mode and report its rows per second."""
+    target = empty_target(spark, "users-bulk-copy", USERS_TARGET)
+    job = SyncJob(reader=ReaderSpec(table="bulk_users", columns=["*"]),
+                  writer=WriterSpec(columns=["*"], write_mode="replace", pre_sql=[f"truncate table {TARGET_TABLE}"]),
+                  error_limit=NO_LIMIT, order_by=["id"])
+    report = _require(_run(spark, tables_dir, job, target), "bulk users copy")
+    row = (report.source_rows, report.rejected, report.written, report.target_rows, report.elapsed_ms / 1000.0,
+           report.rows_per_second, spark.sparkContext.defaultParallelism)
+    return spark.createDataFrame([row], BULK_COPY_SCHEMA)
+
+
 def bulk_users_load(spark: SparkSession, users: DataFrame, mode: str = "insert",
                     target: FileTarget | None = None) -> tuple[SyncReport, FileTarget]:
     """Load a users DataFrame into a constrained users target, empty unless given.

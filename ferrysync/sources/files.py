@@ -6,8 +6,12 @@ the scan (``PushedFilters`` and a pruned ``ReadSchema`` in the plan).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import fs
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -40,6 +44,12 @@ class TableCatalog:
             return self.overrides[name]
         return read_table(self.spark, self.tables_dir, name)
 
+    def named_in(self, query: str) -> list[str]:
+        """Tables of the folder whose names occur in a query as words, in the folder's spelling."""
+        words = set(re.findall(r"\w+", query.lower()))
+        names = [n.removesuffix(".parquet") for n in fs.list_names(self.spark, self.tables_dir) if n.endswith(".parquet")]
+        return [n for n in names if n.lower() in words]
+
     def register(self, names) -> None:
         for n in names:
             self.table(n).createOrReplaceTempView(n)

@@ -32,7 +32,7 @@ class ReaderSpec:
 def load_source(catalog: TableCatalog, spec: ReaderSpec) -> DataFrame:
     """The rows a reader delivers, still lazy so Catalyst can push work down."""
     if spec.select_sql and spec.select_sql.strip():
-        names = list(spec.views) + ([spec.table] if spec.table else [])
+        names = list(spec.views) + ([spec.table] if spec.table else []) + catalog.named_in(spec.select_sql)
         catalog.register(dict.fromkeys(names))
         df = catalog.spark.sql(spec.select_sql)
         if spec.where and spec.where.strip():
