@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from array import array
 from bisect import bisect_right
 from collections import Counter, defaultdict
@@ -29,6 +30,10 @@ from ferrysync.llm.shared import in_short_batches, staged, table, tasks_for
 CAPACITY = 2048
 #: Words whose ids a task remembers.
 WORD_MEMO = 600_000
+#: Western letters and the signs after them: each of the two is a word of its own to the tokenizer, and case does not count.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+#: Words that the tokenizer gets as one line.
+LINE_WORDS = 256
 #: Effort of the search: branches it opens; in each, fillings it tries, pieces it looks at and fillings it compares.
 BRANCHES, FILLINGS, TRIES, WEIGHED = 6_000, 4, 1_000, 32
 #: Pieces of one length that one task numbers.
@@ -157,13 +162,33 @@ def complete_bins(counts: dict[int, int], capacity: int) -> list[tuple[Pattern,
 
 
 class WordTokenizer:
-    """A tokenizer that remembers the ids of words; no token of it spans white space."""
+    """A byte-pair tokenizer with word ends that remembers the ids of words; no token of it spans white space."""
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(tokenizer_file), {"": b""}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def learn(self, words: set[str]) -> None:
+        """Remember the ids of new words."""
+        known = self.known
+        plain = {m[0]: (m[1].lower(), m[2]) for m in map(PLAIN_WORD.fullmatch, words) if m}
+        parts = list({p for of in plain.values() for p in of}.difference(known))
+        lines = [" ".join(parts[i: i + LINE_WORDS]) for i in range(0, len(parts), LINE_WORDS)]
+        ids = array("I")
+        for found in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False):
+            ids.extend(found.ids)
+        ends = (4 * (np.flatnonzero(self.ends_word[np.frombuffer(ids, "uint32")]) + 1)).tolist()
+        data = ids.tobytes()
+        known |= {p: data[start: end] for p, start, end in zip(parts, [0, *ends], ends)}
+        known |= {w: known[letters] + known[signs] for w, (letters, signs) in plain.items()}
+        others = list(words.difference(plain))
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            known[word] = array("I", found.ids).tobytes()
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers."""
@@ -171,15 +196,8 @@ class WordTokenizer:
         words = set().union(*split)
         if len(self.known) > WORD_MEMO:  # only words in use stay
             self.known = {"": b""} | {w: self.known[w] for w in words.intersection(self.known)}
-        known = self.known
-        # Letters and a sign after them are tokens apart, and case does not count.
-        new = {w: (w[:-1].lower(), w[-1]) if w.isascii() and w[-1] in ",." and w[:-1].isalpha() else
-               (w.lower(),) if w.isascii() and w.isalpha() else (w,) for w in words.difference(known)}
-        parts = list({p for of in new.values() for p in of}.difference(known))
-        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-            known[part] = array("I", found.ids).tobytes()
-        known |= {w: b"".join(map(known.__getitem__, of)) for w, of in new.items()}
-        return [b"".join(map(known.__getitem__, text)) for text in split]
+        self.learn(words.difference(self.known))
+        return [b"".join(map(self.known.__getitem__, text)) for text in split]
 
 
 @cache

@@ -48,6 +48,16 @@ def test_texts_encode_and_decode(spark, tables, expected_bpe):
         assert bytes(r.back) == (r.text or "").encode()
 
 
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.text(st.one_of(st.sampled_from("aÉß'., <|>_5\t\u0301İ"), st.characters(exclude_categories=["Cs"])),
+                        max_size=40), max_size=4))
+def test_remembered_words_encode_as_whole_texts_do(texts):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole = packing.word_tokenizer(file).tokenizer.encode_batch(texts, add_special_tokens=False)
+    ids = packing.word_tokenizer(file).encode(texts)
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [e.ids for e in whole]
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.dictionaries(st.integers(1, 50), st.integers(1, 40), max_size=20))
 def test_complete_bins_use_every_piece_once(counts):
