@@ -9,7 +9,6 @@ the writer to a file target, because no database server is reachable.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from ..operators.quality import ErrorLimit
 from ..session import new_work_dir
 from ..sinks.files import FileTarget
 from ..sources.files import TableCatalog, read_table, table_path
-from ..sources.ranges import key_range_predicates, read_by_ranges
+from ..sources.ranges import in_key_ranges, ranges_for_batch
 from ..sources.reader import ReaderSpec, load_source
 from .accounts import CONS_TARGET
 from .sync import SyncJob, SyncReport, WriterSpec, run_sync
@@ -105,11 +104,9 @@ def run_document(spark: SparkSession, tables_dir: str, body: str, target: FileTa
         source = load_source(catalog, job.reader)
     except Exception as exc:
         return SyncReport(outcome="failed", reason=f"source: {exc}")
-    if rp.get("useCursor") and rp.get("primaryKey") in source.columns:
-        key = rp["primaryKey"]
-        ranges = max(1, math.ceil(source.count() / int(rp.get("batchSize", 20000))))
-        whole = source
-        source = read_by_ranges(lambda p: whole.where(p), key_range_predicates(whole, key, ranges))
+    key = rp.get("primaryKey") or rp.get("orderBy") or "id"
+    if rp.get("useCursor") and key in source.columns:
+        source = in_key_ranges(source, key, ranges_for_batch(source, int(rp.get("batchSize", 20000))))
     target = target or _bind_target(spark, tables_dir, writer_table, source, job)
     job.order_by = [c for c in ("id", "cons_id") if c in source.columns][:1] or None
     job.order_unique = job.order_by == ["id"]

@@ -16,9 +16,10 @@ from ..functions.convert import timestamp_to_text
 from ..operators.conform import conform
 from ..operators.constraints import REASON, TargetSpec, UniqueKey
 from ..operators.mapping import inherit_columns, map_by_position
+from ..session import new_work_dir
 from ..sources.files import TableCatalog, read_table
 from ..sources.incremental import newer_than
-from ..sources.ranges import key_range_predicates, read_by_ranges
+from ..sources.ranges import in_key_ranges
 from ..sources.reader import ReaderSpec, load_source
 
 
@@ -143,8 +144,10 @@ def conform_pg_users(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, D
 
 
 def conform_to_target(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows the narrow target can hold, converted to its types; the rest are set aside."""
-    return conform_pg_users(spark, tables_dir)[0]
+    """Rows the narrow target can hold, converted to its types; the rest are written aside with a reason."""
+    accepted, rejected = conform_pg_users(spark, tables_dir)
+    rejected.write.parquet(new_work_dir(spark, "conform-rejects"))
+    return accepted
 
 
 SOURCE_COUNT_SQL = "SELECT count(*) AS n FROM app_users WHERE status = 0"
@@ -218,7 +221,7 @@ KEY_RANGE_SCAN_SQL = "SELECT cons_id, org_no, status_code FROM cons_accounts"
 def key_range_scan(spark: SparkSession, tables_dir: str, ranges: int = 8) -> DataFrame:
     """The account extract read as disjoint ranges of its repeating id."""
     accounts = read_table(spark, tables_dir, "cons_accounts").select("cons_id", "org_no", "status_code")
-    return read_by_ranges(lambda p: accounts.where(p), key_range_predicates(accounts, "cons_id", ranges))
+    return in_key_ranges(accounts, "cons_id", ranges)
 
 
 KEY_RANGE_SCAN_TEXT_KEY_SQL = "SELECT cons_id, org_no FROM cons_accounts"
@@ -227,4 +230,4 @@ KEY_RANGE_SCAN_TEXT_KEY_SQL = "SELECT cons_id, org_no FROM cons_accounts"
 def key_range_scan_text_key(spark: SparkSession, tables_dir: str, ranges: int = 8) -> DataFrame:
     """The account extract read as ranges of a skewed text key, NULL range included."""
     accounts = read_table(spark, tables_dir, "cons_accounts").select("cons_id", "org_no")
-    return read_by_ranges(lambda p: accounts.where(p), key_range_predicates(accounts, "org_no", ranges))
+    return in_key_ranges(accounts, "org_no", ranges)

@@ -292,7 +292,9 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
         report.matched = (report.source_rows == report.written + report.rejected
                           and report.target_rows - report.target_after_hooks == report.written)
     else:
-        report.matched = report.source_rows == report.written + report.rejected
+        # A file target is read back and compared with the surviving rows that went into its write.
+        report.matched = (report.source_rows == report.written + report.rejected
+                          and report.target_rows == getattr(target, "committed_rows", report.target_rows))
     if job.strict and not report.matched:
         return _fail(report, "counts do not reconcile")
 

@@ -22,7 +22,7 @@ from ..operators.quality import ErrorLimit, error_limit_checks
 from ..session import new_work_dir
 from ..sinks.files import FileTarget
 from ..sources.files import TableCatalog, read_table, table_path
-from ..sources.ranges import key_range_predicates, ranges_for_batch, read_by_ranges
+from ..sources.ranges import in_key_ranges, ranges_for_batch
 from ..sources.reader import ReaderSpec, load_source
 from .sync import SyncJob, SyncReport, WriterSpec, run_sync, statements_df
 from .tables import USERS_BACKUP, USERS_KEYS, USERS_MAX_LENGTH, USERS_NOT_NULL, USERS_SCHEMA, USERS_TARGET
@@ -221,8 +221,7 @@ def users_reload_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
 def users_by_id_ranges(spark: SparkSession, tables_dir: str, batch: int = 20000) -> DataFrame:
     """app_users read as disjoint ascending id ranges of about ``batch`` rows."""
     users = read_table(spark, tables_dir, "app_users")
-    n = ranges_for_batch(users, "id", batch)
-    return read_by_ranges(lambda p: users.where(p), key_range_predicates(users, "id", n))
+    return in_key_ranges(users, "id", ranges_for_batch(users, batch))
 
 
 def users_reload_by_key_range(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import fs
@@ -191,10 +191,15 @@ class FileTarget:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.spec.schema.fields])
 
     def commit(self, df: DataFrame) -> str:
-        """Write ``df`` as the next version; it is live once the write commits."""
-        ordered = self._ordered(df)
+        """Write ``df`` as the next version; it is live once the write commits.
+
+        ``committed_rows`` then says how many rows went into the write.
+        """
+        seen = Observation()
+        ordered = self._ordered(df).observe(seen, F.count(F.lit(1)).alias("rows"))
         out = self._next_path()
         ordered.write.format(self.fmt).options(**self._options(self.fmt)).mode("errorifexists").save(out)
+        self.committed_rows = seen.get["rows"]
         return out
 
     def restore(self, paths: list[str]) -> str:

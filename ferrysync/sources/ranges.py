@@ -1,99 +1,32 @@
-"""Split a source into disjoint ranges of a key and read each range once.
+"""Read a source in disjoint ascending ranges of a key, with one scan of its data.
 
-This is how a relational table is read in parallel: each range becomes one
-partition (one query) of the read. The key need not be unique. Ranges are
-half-open and the outer two are unbounded, so together with the NULL range
-they cover every possible value: no row is lost at a range edge or doubled,
-even if rows arrive beyond the bounds found at the start.
-
-Bounds come from one aggregate for numeric keys, and from a sample of bounded
-size for text keys, as Spark's own range partitioner does; neither pulls the
-table to the driver.
-
-A range count derived from a page size grows with the table (a cursor page
-of 20,000 rows over billions of rows). The number of range reads is capped at
-``MAX_RANGE_READS``: consecutive ranges merge into wider ones, which stay
-disjoint and together still cover every value, so the plan and the text-key
-sample keep a bounded size however large the table is.
+Spark finds the range bounds from a sample of bounded size, so the key may have
+any type that can be ordered, and moves every row once to the range it falls in.
+Ranges cover every value, NULL included: no row is lost at a range edge or
+doubled, whatever their number. A database table is read in ranges by
+``JdbcEndpoint.read``, where each range is a query of its own.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_PER_RANGE = 200
-MAX_RANGE_READS = 256
-
-
-def _quote(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def range_predicates(key: str, bounds: list, quote=lambda v: str(v)) -> list[str]:
-    """Predicates for the ranges cut at ``bounds`` (ascending), plus the NULL range."""
-    col = f"`{key}`"
-    bounds = sorted(set(bounds))
-    if not bounds:
-        return [f"{col} IS NOT NULL", f"{col} IS NULL"]
-    preds = [f"{col} < {quote(bounds[0])}"]
-    for lo, hi in zip(bounds, bounds[1:]):
-        preds.append(f"{col} >= {quote(lo)} AND {col} < {quote(hi)}")
-    preds.append(f"{col} >= {quote(bounds[-1])}")
-    preds.append(f"{col} IS NULL")
-    return preds
+ROW = "_row_position"
 
 
-def numeric_bounds(df: DataFrame, key: str, ranges: int) -> list[int]:
-    """Cut points splitting ``[min, max]`` of an integer key into equal-width ranges."""
-    row = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    if row["lo"] is None:
-        return []
-    lo, hi = int(row["lo"]), int(row["hi"])
-    width = hi - lo + 1
-    return sorted({lo + (width * i) // ranges for i in range(1, ranges)} - {lo})
+def in_key_ranges(df: DataFrame, key: str, ranges: int) -> DataFrame:
+    """``df`` with one partition for each of ``ranges`` ascending ranges of ``key``.
 
-
-def text_bounds(df: DataFrame, key: str, ranges: int) -> list[str]:
-    """Cut points for a text key, from a sample of about 200 values per range."""
-    total = df.where(F.col(key).isNotNull()).count()
-    if total == 0 or ranges <= 1:
-        return []
-    fraction = min(1.0, SAMPLE_PER_RANGE * ranges / total)
-    sample = sorted(r[0] for r in df.where(F.col(key).isNotNull()).select(key)
-                    .sample(fraction=fraction, seed=17).collect())
-    if not sample:
-        return []
-    cuts = {sample[min(len(sample) - 1, (len(sample) * i) // ranges)] for i in range(1, ranges)}
-    return sorted(cuts - {sample[0]})
-
-
-def key_range_predicates(df: DataFrame, key: str, ranges: int, max_reads: int = MAX_RANGE_READS) -> list[str]:
-    """Range predicates for a key of any orderable type found in ``df``.
-
-    At most ``max_reads`` ranges (plus the NULL range) are made; a larger
-    request merges consecutive ranges.
+    Rows with a NULL key come first. A key need not be unique, and a value that
+    very many rows hold spans several ranges, so no task gets all of them.
     """
-    ranges = max(1, min(ranges, max_reads))
-    dtype = df.schema[key].dataType.typeName()
-    if dtype in ("long", "integer", "short", "byte"):
-        return range_predicates(key, numeric_bounds(df, key, ranges))
-    return range_predicates(key, text_bounds(df, key, ranges), _quote)
-
-
-def read_by_ranges(read: Callable[[str], DataFrame], predicates: list[str]) -> DataFrame:
-    """Union of one read per range predicate."""
-    parts = [read(p) for p in predicates]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return (df.withColumn(ROW, F.monotonically_increasing_id())
+            .repartitionByRange(max(1, ranges), F.col(f"`{key}`"), F.col(ROW)).drop(ROW))
 
 
-def ranges_for_batch(df: DataFrame, key: str, batch: int) -> int:
+def ranges_for_batch(df: DataFrame, batch: int) -> int:
     """How many ranges give about ``batch`` rows each."""
-    n = df.count()
-    return max(1, math.ceil(n / batch))
+    return max(1, math.ceil(df.count() / batch))

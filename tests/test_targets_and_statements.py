@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferrysync.operators.constraints import TargetSpec
+from ferrysync.operators.constraints import TargetSpec, UniqueKey
 from ferrysync.operators.mapping import MappingError, project, resolve_wildcard
 from ferrysync.operators.quality import ErrorLimit
 from ferrysync.plans.sync import SyncJob, WriterSpec, run_sync
@@ -143,3 +143,23 @@ def test_interrupted_version_is_never_read(spark):
     target.append(spark.range(7, 8).withColumnRenamed("id", "n"))
     assert sorted(r.n for r in target.read().collect()) == [0, 1, 2, 7]
     assert target.current_path().endswith("v000003")
+
+
+def test_a_row_lost_after_the_write_does_not_reconcile(spark):
+    class Leaking(FileTarget):
+        def commit(self, df):
+            path = super().commit(df)
+            if not path.endswith("v000001"):
+                rows = self.committed_rows
+                super().commit(self.read().where("id <> 2"))
+                self.committed_rows = rows
+            return path
+
+    spec = TargetSpec(spark.createDataFrame([], "id long, name string").schema, (UniqueKey(("id",)),))
+    source = spark.createDataFrame([(2, "new"), (3, "c")], "id long, name string")
+    for kind, matched in ((FileTarget, True), (Leaking, False)):
+        for mode in ("replace", "update"):
+            target = kind(spark, new_work_dir(spark, "t"), spec, name="t")
+            target.commit(spark.createDataFrame([(1, "a"), (2, "b")], "id long, name string"))
+            job = SyncJob(reader=ReaderSpec(), writer=WriterSpec(columns=["*"], write_mode=mode))
+            assert run_sync(spark, job, source, target).matched is matched, (kind, mode)
