@@ -25,9 +25,9 @@ KEY = "_key_parts"
 
 def apply_updates(target: DataFrame, incoming: DataFrame, key_cols: list[str],
                   spec: TargetSpec) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(new target, rejected incoming rows with ``_reason``, winning update per key).
+    """(new target, rejected incoming rows with ``_reason``, winning incoming row per key).
 
-    The winning updates hold the key and listed columns; a database target
+    The winning rows hold the key and listed columns; a database target
     can merge them in place instead of taking the whole new target.
     """
     # Keys are compared as a whole, so that a NULL part equals a NULL part.
@@ -66,4 +66,5 @@ def apply_updates(target: DataFrame, incoming: DataFrame, key_cols: list[str],
                 .unionByName(new_rows.where(F.col(REASON).isNotNull())
                              .select(*[c for c in bad_cols if c in new_rows.columns], REASON)))
     changes = winners.select(*[F.col(f"{KEY}.{c}").alias(c) for c in key_cols], *[F.col(f"_u_{c}").alias(c) for c in listed])
+    changes = changes.unionByName(inserts.select(*key_cols, *listed))
     return updated, rejected, changes

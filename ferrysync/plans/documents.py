@@ -9,12 +9,12 @@ the writer to a file target, because no database server is reachable.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.jobdoc import check_document, document_problem, parse_document, redacted, run_plan
+from ..fs import exists
+from ..functions.jobdoc import check_document, document_problem, load_statements, parse_document, redacted, run_plan
 from ..operators.constraints import TargetSpec
 from ..operators.quality import ErrorLimit
 from ..session import new_work_dir
@@ -54,6 +54,21 @@ def job_run_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("job_id", run_plan(F.col("body")).alias("plan")).select("job_id", "plan.*")
 
 
+def staged_load_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document's target would be loaded from a staging table, on every database and in every write mode.
+
+    One row per statement, in order; those between the first and the last are
+    one transaction. The target's columns are the writer's, else the reader's,
+    else those of the reader's table; a document has no rows if that is unknown.
+    """
+    docs = read_table(spark, tables_dir, "job_docs").where(document_problem(F.col("body")).isNull())
+    text = F.ltrim(F.col("body"), F.lit("\ufeff"))
+    names = docs.select(F.lower(F.get_json_object(text, "$.job.content[0].reader.parameter.table"))).distinct()
+    tables = {name: read_table(spark, tables_dir, name).columns for (name,) in names.collect()
+              if name and exists(spark, table_path(tables_dir, name))}
+    return docs.select("job_id", F.explode(load_statements(F.col("body"), tables)).alias("s")).select("job_id", "s.*")
+
+
 def job_from_document(doc: dict) -> tuple[SyncJob, str, dict]:
     """The sync job a valid document describes, its writer table and the reader parameters."""
     entry = doc["job"]["content"][0]

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from ferrysync.functions.jobdoc import plan_document, reader_query
 from ferrysync.operators.constraints import TargetSpec
+from ferrysync.plans.documents import staged_load_statements, validate_job_docs
 from ferrysync.plans.repair import copy_faults, repair_copy
 from ferrysync.plans.tables import file_target
 
@@ -40,3 +41,12 @@ def test_plan_fills_defaults():
     writer = {"name": "mysqlwriter", "parameter": {"table": "t"}}
     body = json.dumps({"job": {"content": [{"reader": reader, "writer": writer}], "setting": {"speed": {"channel": 0}}}})
     assert plan_document(body) == ("`t`", None, "k", "insert", 4, 0, 0.0, "SELECT * FROM `t`")
+
+
+def test_every_valid_document_has_load_statements(spark, tables):
+    valid = {r.job_id for r in validate_job_docs(spark, tables).where("valid").collect()}
+    rows = staged_load_statements(spark, tables).collect()
+    assert {r.job_id for r in rows} == valid
+    assert {(r.database, r.write_mode) for r in rows} == {(d, m) for d in ("mysql", "postgresql", "oracle")
+                                                          for m in ("insert", "replace", "update")}
+    assert all(r.statement.startswith("CREATE TABLE") for r in rows if r.position == 1)
