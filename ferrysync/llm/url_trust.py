@@ -4,6 +4,8 @@ Trust starts at hosts that allow rules cover and follows links; distrust
 starts at hosts that block rules or listed words cover and runs against the
 links, so that it reaches those who link to bad hosts. Both are personalised
 PageRank vectors, computed together with one join and one aggregate a step.
+Both start from shares of a host's own pages, in one unit, so hosts without a
+link to a host do not change how it is judged.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org"
 #: Words that mark a host as one to block, as a seed of distrust.
 BLOCKED_WORDS = ("adult", "casino")
 FOLLOW, STEPS, STEPS_AT_ONCE = 0.85, 10, 5
-#: Share of the starting trust that all hosts have alike.
+#: Part of the full starting trust that every host has, whatever its pages.
 COMMON_TRUST = 0.2
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -61,14 +63,13 @@ def host_links(pages: DataFrame, html_col: str) -> DataFrame:
 
 
 def host_scores(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """Trust and distrust of every host of ``seeds`` (``host``, ``trust``, ``distrust``) after ``STEPS`` steps."""
-    total = seeds.agg(F.sum("trust").alias("t"), F.sum("distrust").alias("d"), F.count("*").alias("n"))
-    start = seeds.join(F.broadcast(total)).select(  # the totals are one row
-        "host", F.explode(F.array(
-            F.struct(F.lit("trust").alias("kind"), (COMMON_TRUST / F.col("n") + (1 - COMMON_TRUST) * F.coalesce(
-                F.try_divide("trust", "t"), F.lit(0.0))).alias("seed")),
-            F.struct(F.lit("distrust").alias("kind"), F.coalesce(F.try_divide("distrust", "d"), F.lit(0.0))
-                     .alias("seed")))).alias("s")).select("host", "s.*")
+    """Trust and distrust of every host of ``seeds`` (``host``, ``trust``, ``distrust``) after ``STEPS`` steps.
+
+    The scores keep the unit of the seeds, so trust and distrust can be compared.
+    """
+    start = seeds.select("host", F.explode(F.array(
+        F.struct(F.lit("trust").alias("kind"), (COMMON_TRUST + (1 - COMMON_TRUST) * F.col("trust")).alias("seed")),
+        F.struct(F.lit("distrust").alias("kind"), F.col("distrust").alias("seed")))).alias("s")).select("host", "s.*")
     start = staged(start, "seeds")
     ways = (links.select(F.lit("trust").alias("kind"), "source", "target", "weight")
             .union(links.select(F.lit("distrust"), F.col("target"), F.col("source"), "weight")))
@@ -91,7 +92,8 @@ def judged_urls(pages: DataFrame, rules=RULES, blocked_words=BLOCKED_WORDS, id_c
                 url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Whether each url is allowed or blocked, by the longest rule that covers it, else by its host's standing.
 
-    A host is blocked if distrust reaches it more than trust does. Returns
+    A host is blocked if distrust is more than half of the trust and distrust
+    that reach it. Returns
     ``page_id``, ``host``, ``path``, ``rule`` (as ``host/path``, else null) and
     ``verdict``, one row per input row; other columns are ignored. A null url
     and one without ``://`` have an empty host and path, which no rule covers

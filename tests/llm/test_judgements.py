@@ -33,6 +33,16 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
         "casino.net": "block", "helper.net": "block", "plain.net": "allow", "good.org": "allow", "friend.net": "allow"}
 
 
+def test_other_hosts_do_not_change_a_verdict(spark):
+    mixed = ["http://mixed.com/fr/1", "http://mixed.com/de/1", "http://mixed.com/en/1"]
+    blocked = ["http://bad.com/de/1", "http://bad.com/de/2", "http://bad.com/en/1"]
+    for others in ([], [f"http://h{i}.org/" for i in range(30)], [f"http://h{i}.com/de/" for i in range(30)]):
+        pages = spark.createDataFrame([(i, u, "") for i, u in enumerate(mixed + blocked + others)],
+                                      "page_id long, url string, html string")
+        got = {r.page_id: r.verdict for r in judged_urls(pages).where("page_id < 6").collect()}
+        assert got == {0: "allow", 1: "block", 2: "allow", 3: "block", 4: "block", 5: "block"}
+
+
 def test_host_scores_match_matrix_powers(spark):
     rng = np.random.default_rng(1)
     n, seeds = 12, rng.random((12, 2))
@@ -43,8 +53,7 @@ def test_host_scores_match_matrix_powers(spark):
                                             "host string, trust double, distrust double"),
                       spark.createDataFrame(links, "source string, target string, weight long"))
     got = {r.host: (r.trust, r.distrust) for r in got.collect()}
-    seeds = seeds / seeds.sum(axis=0)
-    for k, (w, seed) in enumerate(((weight, COMMON_TRUST / n + (1 - COMMON_TRUST) * seeds[:, 0]), (weight.T, seeds[:, 1]))):
+    for k, (w, seed) in enumerate(((weight, COMMON_TRUST + (1 - COMMON_TRUST) * seeds[:, 0]), (weight.T, seeds[:, 1]))):
         share, score = w / np.maximum(w.sum(axis=1, keepdims=True), 1), seed
         for _ in range(STEPS):
             score = (1 - FOLLOW) * seed + FOLLOW * score @ share
