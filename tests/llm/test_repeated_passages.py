@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ferrysync.llm import repeated_passages
-from ferrysync.llm.repeated_passages import SuffixFamily, anchor_runs, without_repeats
+from ferrysync.llm.repeated_passages import SuffixFamily, anchor_runs, differing_runs, without_repeats
 
 
 def expected(texts, n=400):
@@ -48,6 +48,26 @@ def test_cut_matches_brute_force(spark, monkeypatch, suffixes, runs):
     assert [got[i] for i in range(len(texts))] == expected(texts)
 
 
+def test_notice_in_many_differing_texts(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "TASK_SUFFIXES", 2_000)
+    rng = np.random.default_rng(5)
+    make = lambda n: "".join(rng.choice(list("abcdefgh "), n))
+    notice = make(900)
+    texts = [make(500) + notice + make(500) for _ in range(60)]
+    texts += [texts[0][300:1000] + make(300), make(300) + texts[1][1000:1700]]  # repeats across the notice's edges
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, len(r.removed), bytes(r.kept)) for r in without_repeats(docs.repartition(3)).collect()}
+    assert [got[i] for i in range(len(texts))] == expected(texts)
+
+
+def test_runs_of_one_anchor_are_dealt_over_tasks(spark):
+    runs = spark.range(20_000).selectExpr("IF(id < 10, 2L, 1L) AS anchor", "id AS content", "100 AS strings",
+                                          "named_struct('text_key', id, 'start', 0) AS at")
+    parts = differing_runs(runs).groupBy("anchor", "part").agg(F.sum("strings").alias("n")).collect()
+    assert max(r.n for r in parts) < 100_000 and sum(r.n for r in parts) == 2_000_000
+    assert [(r.part, r.n) for r in parts if r.anchor == 2] == [(0, 1_000)]
+
+
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
