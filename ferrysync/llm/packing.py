@@ -17,8 +17,8 @@ from array import array
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from functools import cache
-from heapq import nsmallest
+from functools import cache, lru_cache
+from operator import le
 
 import numpy as np
 import pandas as pd
@@ -34,8 +34,8 @@ WORD_MEMO = 600_000
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 #: Words that the tokenizer gets as one line.
 LINE_WORDS = 256
-#: Effort of the search: branches it opens; in each, fillings it tries, pieces it looks at and fillings it compares.
-BRANCHES, FILLINGS, TRIES, WEIGHED = 6_000, 4, 1_000, 32
+#: Effort of the search: branches it opens; in each, fillings it uses and pieces it looks at to find them.
+BRANCHES, FILLINGS, TRIES = 20_000, 4, 3_000
 #: Pieces of one length that one task numbers.
 NUMBERED_ROWS = 200_000
 
@@ -65,8 +65,11 @@ def best_fit_decreasing(counts: dict[int, int], capacity: int) -> list[tuple[Pat
     return [entry for entries in open_.values() for entry in entries]
 
 
+@lru_cache(1 << 18)
 def _dominates(one: Pattern, other: Pattern) -> bool:
-    """Whether the pieces of ``other`` fit into the places of the pieces of ``one``."""
+    """Whether the pieces of ``other`` fit into the places of the pieces of ``one``; both have the longest first."""
+    if len(other) <= len(one) and all(map(le, other, one)):
+        return True  # one piece in each place
     rooms = sorted(one)
     for length in sorted(other, reverse=True):
         at = next((i for i, r in enumerate(rooms) if r >= length), None)
@@ -84,7 +87,7 @@ def fillings(counts: Counter, room: int) -> list[Pattern]:
     lengths = sorted(x for x, n in counts.items() if n and x <= room)
     if not lengths:
         return [()]
-    found: dict[Pattern, int] = {}
+    found: dict[Pattern, tuple[int, int]] = {}  # waste and number of pieces
     tries = TRIES
 
     def extend(chosen: Pattern, rest: int, top: int) -> bool:
@@ -97,19 +100,19 @@ def fillings(counts: Counter, room: int) -> list[Pattern]:
                 continue
             full, tries = False, tries - 1
             last = rest - length
-            if last and last <= length and counts[last] > (chosen + (length,)).count(last):
-                found[chosen + (length, last)] = 0
+            if last and last <= length and (n := counts.get(last)) and n > (chosen + (length,)).count(last):
+                found[chosen + (length, last)] = 0, len(chosen) + 2
                 return True
             if extend(chosen + (length,), last, length) or tries < 0:
                 return tries >= 0 or not found
         if full:
-            found[chosen] = rest
+            found[chosen] = rest, len(chosen)
             return rest == 0
         return False
 
     extend((), room, room)
     best: list[Pattern] = []
-    for pattern in nsmallest(WEIGHED, found, key=lambda p: (found[p], len(p))):
+    for pattern in sorted(found, key=found.__getitem__):
         if not any(_dominates(b, pattern) for b in best):
             best.append(pattern)
         if len(best) == FILLINGS:

@@ -76,6 +76,12 @@ def test_complete_bins_beat_best_fit_where_it_falls_short():
     assert sum(n for _, n in complete_bins(counts, 10)) == 3
 
 
+def test_complete_bins_search_long_enough_for_the_bound():
+    counts = {63: 5, 60: 3, 57: 1, 56: 2, 48: 3, 47: 3, 45: 9, 44: 9, 41: 5, 34: 5, 32: 1, 29: 9, 28: 1, 26: 9, 23: 1, 21: 3,
+              17: 1, 16: 9, 14: 2, 12: 1, 11: 2, 10: 9}
+    assert sum(n for _, n in complete_bins(counts, 100)) == math.ceil(sum(x * n for x, n in counts.items()) / 100) == 31
+
+
 def test_packed_texts(spark, tables, monkeypatch):
     monkeypatch.setattr(packing, "NUMBERED_ROWS", 20)
     docs = spark.createDataFrame([(10_000 + i, t) for i, t in enumerate(TEXTS)] + [(9, "twice"), (9, "twice")],
