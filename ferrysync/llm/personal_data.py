@@ -35,7 +35,6 @@ EPOCHS, RATE, DECAY = 4, 0.2, 0.002
 TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|\S")
 #: A span is added only if it is more likely than none by this factor, as a logarithm.
 MARGIN = 2.0
-MEMO = 100_000
 
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -65,8 +64,9 @@ def base_spans(text: str) -> list[Span]:
     if not TRIGGER.search(text):
         return []
     digits = lambda s: re.sub("[^0-9]", "", s)
+    octet = lambda s: len(s := s.lstrip("0")) < 4 and int(s or 0) < 256
     found = [(0, *span) for span in _emails(text)]
-    found += [(1, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [(1, *m.span()) for m in IP.finditer(text) if all(map(octet, m[0].split(".")))]
     found += [(2, *m.span()) for m in CARD.finditer(text) if 16 <= len(d := digits(m[0])) <= 19 and luhn(d)]
     return found + [(3, *m.span()) for m in PHONE.finditer(text) if 8 <= len(digits(m[0])) <= 15]
 

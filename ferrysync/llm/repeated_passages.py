@@ -220,7 +220,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What stays of ``documents`` once passages of 400 bytes or more that repeat are cut, as counts and a digest."""
+    """What stays of ``documents`` once passages of 400 bytes or more that repeat are cut: counts, a digest and the text.
+
+    A character that is cut in part is replaced in ``text``, while the digest is taken of the bytes.
+    """
     return without_repeats(table(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

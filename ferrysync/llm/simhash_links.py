@@ -134,8 +134,8 @@ def without_near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int =
     Rows that share an id are one document; so are those without an id.
     """
     groups = simhash_groups(docs, shingle_words, max_bits, id_col, text_col)
-    stay = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_stays")).distinct()
-    return docs.join(stay, F.col(id_col).eqNullSafe(F.col("_stays")), "left_semi")
+    stay = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
+    return docs.join(stay, docs[id_col].eqNullSafe(stay["doc_id"]), "left_semi")
 
 
 def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,6 +31,11 @@ def test_long_texts_keep_their_addresses():
     assert base_spans(text) == plain_spans(text[:305]) + [(0, len(text) - 5, len(text))]
 
 
+def test_addresses_with_thousands_of_zeros():
+    text = "0" * 5_000 + ".0.0.1 and 1.2.3." + "0" * 6_000 + "256"
+    assert base_spans(text) == [(1, 0, 5_006)]
+
+
 @pytest.fixture(scope="module")
 def weights(spark, tables_mid):
     return fit_spans(spark.read.parquet(f"{tables_mid}/documents.parquet"))
@@ -47,6 +52,16 @@ def test_other_spellings_are_added_and_clean_text_is_left(spark, weights):
     assert rows[0].r == "call <phone> now" and rows[4].r == "ratio 3.14159265" and rows[6].r is None
 
 
+def test_repeated_rows_empty_tables_and_columns_of_other_names(spark, weights):
+    text = "0" * 5_000 + ".0.0.1 or a.b@mail.example.com"
+    docs = spark.createDataFrame([(1, text), (1, text), (2, None)], "doc_id long, text string")
+    docs = docs.withColumns({"s": F.lit("own"), "base": F.lit(1), "all": F.lit(2)})
+    found = docs.select("doc_id", personal_spans("text", weights).alias("found"), redacted("text", weights).alias("clean"))
+    assert sorted((r.doc_id, list(r.found["base"]), r.clean) for r in found.collect()) == [
+        (1, ["email:5010:5030", "ip:0:5006"], "<ip> or <email>")] * 2 + [(2, [], None)]
+    assert fit_spans(docs.limit(0)) == {} and found.limit(0).collect() == []
+
+
 def test_documents_keep_all_base_spans(spark, tables_mid):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tables_mid}/documents.parquet").collect()}
     rows = find_personal_data(spark, tables_mid).collect()

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ferrysync.llm import repeated_passages
-from ferrysync.llm.repeated_passages import SuffixFamily, anchor_runs, differing_runs, without_repeats
+from ferrysync.llm.repeated_passages import SuffixFamily, anchor_runs, cut_repeated_passages, differing_runs, without_repeats
 
 
 def expected(texts, n=400):
@@ -85,3 +85,12 @@ def test_levels_stay_geometric():
         family.add([bytes([i]) * 400 + bytes(range(100))])
         sizes = [len(level) for level in family.levels]
         assert all(a >= 2 * b for a, b in zip(sizes, sizes[1:]))
+
+
+def test_remaining_text_has_no_long_repeats(spark, tmp_path):
+    passage = "".join(f"é{i} " for i in range(120))
+    texts = ["a" + passage, "b " + passage + "end", None, "x"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_removed, r.text) for r in cut_repeated_passages(spark, str(tmp_path)).collect()}
+    size = len(passage.encode())
+    assert got == {0: (size, "a"), 1: (size, "b end"), 2: (0, ""), 3: (0, "x")}
