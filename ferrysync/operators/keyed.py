@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
+from . import contested
 from .constraints import UniqueKey, key_column
-
-ORD = "_ord"
+from .contested import ORD
 
 # Up to this many key values, a per-round lookup side is broadcast; above it
 # the join shuffles and adaptive execution splits any skewed partition.
@@ -114,7 +114,7 @@ def replace_survivors(incoming: DataFrame, keys: tuple[UniqueKey, ...],
         return latest.unionByName(incoming.where(F.col(kc).isNull()))
     stacked = (incoming.select(ORD, F.explode(F.array(*[
         F.struct(F.lit(k.name).alias("_key"),
-                 _as_text(F.col(key_column(k)), types[key_column(k)]).alias("_value")) for k in counted]))
+                 as_text(F.col(key_column(k)), types[key_column(k)]).alias("_value")) for k in counted]))
         .alias("_kv")).select(ORD, "_kv.*").where(F.col("_value").isNotNull()))
     groups = (stacked.groupBy("_key", "_value")
               .agg(F.count(F.lit(1)).alias("_n"), F.max(ORD).alias("_last"))
@@ -201,15 +201,15 @@ def admit_inserts(candidates: DataFrame, keys: tuple[UniqueKey, ...], target: Da
 
     Rows are taken in ``_ord`` order; a row is refused if any of its keys
     equals one already in the target or in an earlier accepted row. Because
-    refused rows do not block later ones, acceptance is a greedy pass, which
-    is computed exactly in rounds: a row whose ``_ord`` is the least among the
-    undecided rows of every one of its key groups is accepted, and undecided
-    rows sharing a key with it are refused. Each round decides at least the
-    least undecided row.
-
-    Only rows holding a key value that another candidate also holds take part
-    in the rounds; those values are found with map-side combined counts, and
-    every other row not in the target is accepted at once. ``distinct_keys``
+    refused rows do not block later ones, acceptance is a greedy pass. Only
+    rows holding a key value that another candidate also holds take part in
+    it; those values are found with map-side combined counts, and every other
+    row not in the target is accepted at once.
+
+    One task makes the pass over the keys of these rows as long as they are
+    few. More of them are first decided in rounds: a row whose ``_ord`` is the
+    least among the undecided rows of every one of its key groups is accepted,
+    and undecided rows sharing a key with it are refused. ``distinct_keys``
     names keys whose values the caller guarantees are not repeated among the
     candidates (the unique order column); they are checked against the
     target only, not counted. Pass ``target=None`` for an empty target.
@@ -239,7 +239,7 @@ def admit_inserts(candidates: DataFrame, keys: tuple[UniqueKey, ...], target: Da
     if not counted:
         return free, target_dups
     types = {f.name: f.dataType for f in free.schema.fields}
-    text = {k.name: _as_text(F.col(key_column(k)), types[key_column(k)]) for k in counted}
+    text = {k.name: as_text(F.col(key_column(k)), types[key_column(k)]) for k in counted}
     stacked = F.explode(F.array(*[
         F.struct(F.lit(k.name).alias("_key"), text[k.name].alias("_value")) for k in counted]))
     counts = (free.select(stacked.alias("_kv")).select("_kv.*").where(F.col("_value").isNotNull())
@@ -260,16 +260,17 @@ def admit_inserts(candidates: DataFrame, keys: tuple[UniqueKey, ...], target: Da
         flagged = flagged.join(lookup, text[k.name] == F.col("_v"), "left").drop("_v")
         conflicts.append(F.col(flag).isNotNull())
     in_conflict = _any(conflicts)
-    accepted_parts = [flagged.where(~in_conflict).select(*cols)]
-    conflicting = checkpoint(flagged.where(in_conflict).select(*cols))
+    accepted = [flagged.where(~in_conflict).select(*cols)]
+    conflicting = checkpoint(flagged.where(in_conflict).select(*cols, F.monotonically_increasing_id().alias("_event")))
 
-    remaining = conflicting
-    while remaining.take(1):
+    remaining, n_remaining, won_events = conflicting, conflicting.count(), []
+    while n_remaining > contested.ONE_TASK:
         ranked, least = _flag_group_extreme(remaining, keys, F.min)
-        winners = checkpoint(ranked.where(least).select(*cols))
-        accepted_parts.append(winners)
+        winners = checkpoint(ranked.where(least).select(*cols, "_event"))
+        won_events.append(winners.select("_event"))
+        accepted.append(winners.select(*cols))
         n_winners = winners.count()
-        rest = remaining.join(winners.select(ORD), ORD, "left_anti")
+        rest = remaining.join(winners.select("_event"), "_event", "left_anti")
         for k in keys:
             kc = key_column(k)
             won = winners.where(F.col(kc).isNotNull()).select(kc)
@@ -277,18 +278,25 @@ def admit_inserts(candidates: DataFrame, keys: tuple[UniqueKey, ...], target: Da
                 won = F.broadcast(won)
             rest = rest.join(won, kc, "left_anti")
         remaining = checkpoint(rest)
-
-    accepted = accepted_parts[0]
-    for part in accepted_parts[1:]:
-        accepted = accepted.unionByName(part)
-    won_all = accepted_parts[1]
-    for part in accepted_parts[2:]:
-        won_all = won_all.unionByName(part)
-    lost = conflicting.join(won_all.select(ORD), ORD, "left_anti")
-    return accepted, target_dups.unionByName(lost)
-
-
-def _as_text(column: Column, data_type: DataType) -> Column:
+        n_remaining = remaining.count()
+
+    # Few enough for one task, which takes only their keys.
+    events = remaining.select(F.col("_event").alias("event"), F.col("_event").cast("string").alias("row"),
+                              F.array(*text.values()).alias("values"), ORD)
+    refused = checkpoint(contested.refused_in_one_task(events)).withColumnRenamed("event", "_event")
+    decided = remaining.join(F.broadcast(refused), "_event", "left_anti")
+    won = decided.select("_event")
+    for events in won_events:
+        won = won.unionByName(events)
+    lost = conflicting.join(won, "_event", "left_anti")
+    accepted.append(decided.select(*cols))
+    out = accepted[0]
+    for part in accepted[1:]:
+        out = out.unionByName(part)
+    return out, target_dups.unionByName(lost.select(*cols))
+
+
+def as_text(column: Column, data_type: DataType) -> Column:
     """A key value as text that is equal exactly when the values are: structs as JSON of their parts' text, others cast."""
     if isinstance(data_type, StringType):
         return column

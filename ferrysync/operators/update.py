@@ -4,9 +4,11 @@ An incoming row whose key is in the target sets the listed columns to its
 values, NULL included (values are chosen by a match flag, never coalesced),
 and leaves the others. Its row is judged after the change: if the changed row
 would break a target constraint, the incoming row is rejected and changes
-nothing. A row with a new key becomes an insert, which is rejected when the
-target requires columns it does not carry. When several valid rows share a
-key, the latest by ``_ord`` wins, as a row-by-row load would leave it.
+nothing. That includes unique keys besides the one that rows are matched by: a
+value that another row holds at that moment is refused as ``duplicate``. A row
+with a new key becomes an insert, which is rejected when the target requires
+columns it does not carry. When several valid rows share a key, the latest by
+``_ord`` wins, as a row-by-row load would leave it.
 
 Target and winning updates are both unique per key, so the final join has no
 skewed key; the per-key choice is a map-side combined aggregate.
@@ -14,15 +16,34 @@ skewed key; the per-key choice is a map-side combined aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .constraints import REASON, TargetSpec, violation_reason
-from .keyed import ORD
+from .constraints import REASON, TargetSpec, UniqueKey, violation_reason
+from .contested import refused_by_unique_keys
+from .keyed import ORD, as_text
 
 KEY = "_key_parts"
 
 
+def _key_texts(df: DataFrame, keys: list[UniqueKey]) -> Column:
+    """The row's value of each key as text."""
+    types = df.select(*[k.value().alias(str(i)) for i, k in enumerate(keys)]).schema
+    return F.array(*[as_text(k.value(), t.dataType) for k, t in zip(keys, types)])
+
+
+def _refuse_held_values(judged: DataFrame, target: DataFrame, keys: list[UniqueKey]) -> DataFrame:
+    """``judged`` with the reason ``duplicate`` for valid rows that would take a value another row holds."""
+    judged = judged.withColumn("_event", F.monotonically_increasing_id()).checkpoint()
+    row = lambda df: as_text(F.col(KEY), df.schema[KEY].dataType)
+    events = judged.where(F.col(REASON).isNull()).select(
+        F.col("_event").alias("event"), ORD, row(judged).alias("row"), _key_texts(judged, keys).alias("values"))
+    holders = target.select(row(target).alias("row"), _key_texts(target, keys).alias("values"))
+    refused = refused_by_unique_keys(events, holders).select(F.col("event").alias("_event"), F.lit("duplicate").alias("_held"))
+    return (judged.join(refused, "_event", "left").withColumn(REASON, F.coalesce(REASON, "_held"))
+            .drop("_event", "_held").checkpoint())
+
+
 def apply_updates(target: DataFrame, incoming: DataFrame, key_cols: list[str],
                   spec: TargetSpec) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(new target, rejected incoming rows with ``_reason``, winning incoming row per key).
@@ -34,37 +55,28 @@ def apply_updates(target: DataFrame, incoming: DataFrame, key_cols: list[str],
     target = target.withColumn(KEY, F.struct(*key_cols))
     incoming = incoming.withColumn(KEY, F.struct(*key_cols))
     listed = [c for c in incoming.columns if c not in key_cols and not c.startswith("_")]
-    others = [c for c in spec.columns if c not in key_cols and c not in listed and c in target.columns]
-    renamed = incoming.select(KEY, *key_cols, ORD, *[F.col(c).alias(f"_u_{c}") for c in listed])
-
-    matched = renamed.join(target.select(KEY, *others), KEY, "inner")
-    would_be = matched.select(KEY, *key_cols, ORD, *[F.col(f"_u_{c}").alias(c) for c in listed], *others)
-    would_be = would_be.withColumn(REASON, violation_reason(spec, [c for c in spec.columns]))
-
-    unmatched = incoming.join(target.select(KEY), KEY, "left_anti")
-    new_rows = unmatched.select(*[F.col(c) if c in unmatched.columns else F.lit(None).cast(t).alias(c)
-                                  for c, t in ((f.name, f.dataType) for f in spec.schema.fields)], ORD, KEY)
-    new_rows = new_rows.withColumn(REASON, violation_reason(spec, spec.columns))
+    others = [f for f in spec.schema.fields if f.name not in key_cols and f.name not in listed]
+    carried = target.select(KEY, F.lit(True).alias("_hit"), *[f.name for f in others if f.name in target.columns])
+    judged = incoming.join(carried, KEY, "left")
+    judged = judged.withColumns({f.name: F.lit(None).cast(f.dataType) for f in others if f.name not in target.columns})
+    judged = judged.withColumn(REASON, violation_reason(spec, spec.columns))
+    claimed = [k for k in spec.keys if set(k.columns) & set(listed)]
+    if claimed:
+        judged = _refuse_held_values(judged, target, claimed)
 
-    good = would_be.where(F.col(REASON).isNull())
+    good = judged.where(F.col(REASON).isNull())
     payload = F.struct(F.col(ORD).alias("o"), *[F.col(c) for c in listed])
-    winners = (good.groupBy(KEY).agg(F.max(payload).alias("_w"))
+    winners = (good.where("_hit").groupBy(KEY).agg(F.max(payload).alias("_w"))
                .select(KEY, F.lit(True).alias("_hit"),
                        *[F.col(f"_w.{c}").alias(f"_u_{c}") for c in listed]))
     updated = target.join(winners, KEY, "left").select(
         *[F.when(F.col("_hit"), F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c) if c in listed else F.col(c)
           for c in target.columns if c != KEY])
     row = F.struct(*[F.col(c) for c in updated.columns])
-    inserts = (new_rows.where(F.col(REASON).isNull()).groupBy(KEY).agg(F.max_by(row, ORD).alias("_row"))
-               .select("_row.*"))
-    if inserts.columns:
-        updated = updated.unionByName(inserts)
+    inserts = good.where("_hit IS NULL").groupBy(KEY).agg(F.max_by(row, ORD).alias("_row")).select("_row.*")
+    updated = updated.unionByName(inserts)
 
-    bad_cols = [c for c in incoming.columns if c != KEY]
-    rejected = (would_be.where(F.col(REASON).isNotNull())
-                .select(*[c for c in bad_cols if c in would_be.columns], REASON)
-                .unionByName(new_rows.where(F.col(REASON).isNotNull())
-                             .select(*[c for c in bad_cols if c in new_rows.columns], REASON)))
+    rejected = judged.where(F.col(REASON).isNotNull()).select(*[c for c in incoming.columns if c not in (KEY, REASON)], REASON)
     changes = winners.select(*[F.col(f"{KEY}.{c}").alias(c) for c in key_cols], *[F.col(f"_u_{c}").alias(c) for c in listed])
     changes = changes.unionByName(inserts.select(*key_cols, *listed))
     return updated, rejected, changes

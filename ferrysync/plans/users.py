@@ -365,6 +365,18 @@ def write_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     return target.read()
 
 
+LOGIN_COLUMNS = ["id", "username", "email", "updated_at"]
+
+
+def users_login_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The target after changed usernames and emails were carried in by id, but for values that another row holds."""
+    target = users_target(spark, tables_dir, "users-logins")
+    job = SyncJob(reader=ReaderSpec(table="app_users", columns=LOGIN_COLUMNS),
+                  writer=WriterSpec(columns=LOGIN_COLUMNS, write_mode="update", update_key=["id"]),
+                  error_limit=NO_LIMIT, order_by=["id"])
+    _require(_run(spark, tables_dir, job, target), "login update")
+    return target.read()
+
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows the insert load refused, counted per reason: the operator's first look at a failed load."""
