@@ -20,6 +20,7 @@ from ..operators.constraints import REASON, TargetSpec, UniqueKey, with_key_valu
 from ..operators.keyed import ORD, replace_survivors
 from ..operators.quality import ErrorLimit, error_limit_checks
 from ..session import new_work_dir
+from ..sinks.bucketed import BucketedTarget
 from ..sinks.files import FileTarget
 from ..sources.files import TableCatalog, read_table, table_path
 from ..sources.ranges import in_key_ranges, ranges_for_batch
@@ -402,6 +403,19 @@ def bulk_users_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([row], BULK_COPY_SCHEMA)
 
 
+def patch_users(users: DataFrame, target: BucketedTarget) -> DataFrame:
+    """Replace changed users in a large target; every row that left or entered it, as ``change``, id, username and email.
+
+    Only the parts of the target that hold a touched key are rewritten and
+    compared. If the load fails, the target stays as it was.
+    """
+    before = target.current_paths()
+    job = SyncJob(reader=ReaderSpec(table="users", columns=["*"]),
+                  writer=WriterSpec(columns=["*"], write_mode="replace"), error_limit=NO_LIMIT, order_by=["id"])
+    _require(run_sync(users.sparkSession, job, users, target), "users patch")
+    return target.changes_since(before).select("change", "id", "username", "email")
+
+
 def bulk_users_load(spark: SparkSession, users: DataFrame, mode: str = "insert",
                     target: FileTarget | None = None) -> tuple[SyncReport, FileTarget]:
     """Load a users DataFrame into a constrained users target, empty unless given.
