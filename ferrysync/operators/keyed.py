@@ -169,10 +169,12 @@ def _evict_by_each_key(target: DataFrame, incoming: DataFrame, keys: tuple[Uniqu
     return out
 
 
-def last_per_key(df: DataFrame, key_cols: list[str], order_cols: list[str]) -> DataFrame:
+def last_per_key(df: DataFrame, key_cols: list[str], order_cols: list[str], nulls_distinct: bool = True) -> DataFrame:
     """One row per key: the greatest by the order columns, then by all columns.
 
-    NULLs sort lowest and exact repeats collapse. Uses a grouped max over a
+    Rows with a NULL in their key all stay, unless ``nulls_distinct`` is off:
+    then NULL is a key value like any other. In the order columns NULLs sort
+    lowest, and exact repeats collapse. Uses a grouped max over a
     struct, which Spark combines map-side, so repeated keys never gather in
     one place before being reduced.
     """
@@ -181,17 +183,21 @@ def last_per_key(df: DataFrame, key_cols: list[str], order_cols: list[str]) -> D
     # The ordering value holds every column, so the greatest one is the row.
     position = {c: i for i, c in enumerate(order_cols + rest)}
     ordered = F.struct(*[F.col(f"`{c}`").alias(f"o{i}") for i, c in enumerate(order_cols + rest)])
-    with_key = df.where(_all([F.col(c).isNotNull() for c in key_cols]))
+    with_key = df.where(_all([F.col(c).isNotNull() for c in key_cols])) if nulls_distinct else df
     kept = (with_key.groupBy(*key_cols).agg(F.max(ordered).alias("_m"))
             .select(*[F.col(f"_m.o{position[c]}").alias(c) for c in cols]))
+    if not nulls_distinct:
+        return kept
     null_keys = df.where(~_all([F.col(c).isNotNull() for c in key_cols]))
     return kept.unionByName(null_keys)
 
 
 def upsert(target: DataFrame, incoming: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Each incoming row replaces the target row with its key, or is added."""
-    keys = incoming.select(*key_cols).distinct()
-    return target.join(keys, key_cols, "left_anti").unionByName(incoming.select(*target.columns))
+    """Each incoming row replaces the target row with its key, or is added; a NULL in a key equals a NULL."""
+    key = F.struct(*key_cols)
+    keys = incoming.select(key.alias("_key_parts")).distinct()
+    kept = target.withColumn("_key_parts", key).join(keys, "_key_parts", "left_anti").drop("_key_parts")
+    return kept.unionByName(incoming.select(*target.columns))
 
 
 def admit_inserts(candidates: DataFrame, keys: tuple[UniqueKey, ...], target: DataFrame | None,

@@ -19,6 +19,7 @@ only schemas, counts and the report reach the driver.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,8 @@ class SyncJob:
     strict: bool = False
     snapshot: bool = False
     rejects_dir: str | None = None
+    #: Gets all rejected rows of an insert-mode load before it writes.
+    before_insert: Callable[[DataFrame], None] | None = None
 
 
 @dataclass
@@ -223,6 +226,8 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
 
     before = target.current_paths() if job.writer.pre_sql and hasattr(target, "restore") else None
     if not _run_statements(target, "pre", job.writer.pre_sql, report):
+        if before is not None and target.current_paths() != before:
+            target.restore(before)
         report.target_rows = target.count()
         return report
     report.target_after_hooks = target.count() if job.writer.pre_sql else report.target_before
@@ -231,6 +236,8 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
     current = target.read()
     try:
         if mode == "insert" and not keys:
+            if job.before_insert:
+                job.before_insert(rejects)
             target.append(valid.select(*[c for c in spec.columns if c in valid.columns]))
             report.written = report.source_rows - report.rejected
             report.accepted = valid
@@ -249,6 +256,8 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
             if job.error_limit.exceeded(report.rejected, written):
                 _record_rejects(job, report)
                 return _fail_load(target, before, report, "error limit exceeded")
+            if job.before_insert:
+                job.before_insert(report.rejects)
             target.append(accepted.select(*[c for c in spec.columns if c in accepted.columns]))
             report.written = written
             report.accepted = accepted
@@ -296,7 +305,8 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
         report.matched = (report.source_rows == report.written + report.rejected
                           and report.target_rows == getattr(target, "committed_rows", report.target_rows))
     if job.strict and not report.matched:
-        return _fail(report, "counts do not reconcile")
+        report.outcome, report.reason = "failed", "counts do not reconcile"  # the rows are in the target
+        return report
 
     if _run_statements(target, "post", job.writer.post_sql, report):
         report.post_run = bool(job.writer.post_sql)

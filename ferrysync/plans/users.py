@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators.constraints import REASON, TargetSpec, UniqueKey, with_key_values
 from ..operators.keyed import ORD, replace_survivors
@@ -22,6 +23,7 @@ from ..operators.quality import ErrorLimit, error_limit_checks
 from ..session import new_work_dir
 from ..sinks.bucketed import BucketedTarget
 from ..sinks.files import FileTarget
+from ..sinks.rejects import RejectStore
 from ..sources.files import TableCatalog, read_table, table_path
 from ..sources.ranges import in_key_ranges, ranges_for_batch
 from ..sources.reader import ReaderSpec, load_source
@@ -403,6 +405,26 @@ def bulk_users_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([row], BULK_COPY_SCHEMA)
 
 
+# -- rejected rows -----------------------------------------------------------
+
+def users_reject_store(spark: SparkSession) -> RejectStore:
+    """An empty store for users that a load rejects, with their reasons."""
+    schema = StructType([*USERS_SCHEMA.fields, StructField("reason", StringType())])
+    return RejectStore(spark, new_work_dir(spark, "users-rejects"), TargetSpec(schema), name="users_rejects")
+
+
+def replay_rejects(store: RejectStore, target: FileTarget) -> DataFrame:
+    """Load the rows of ``store`` into ``target`` once more, by ascending id: ``outcome`` and ``reason`` of each id.
+
+    Loaded rows leave the store in the moment that they enter the target.
+    """
+    job = SyncJob(reader=ReaderSpec(), writer=WriterSpec(columns=["*"], write_mode="insert"), error_limit=NO_LIMIT,
+                  order_by=["id"], before_insert=lambda rejects: store.keep_only(rejects, target))
+    report = _require(run_sync(store.spark, job, store.read().select(*USERS_COLUMNS), target), "replay of rejected users")
+    loaded = report.accepted.select("id", F.lit("loaded").alias("outcome"), F.lit(None).cast("string").alias("reason"))
+    return loaded.unionByName(report.rejects.select("id", F.lit("rejected").alias("outcome"), F.col(REASON).alias("reason")))
+
+
 def patch_users(users: DataFrame, target: BucketedTarget) -> DataFrame:
     """Replace changed users in a large target; every row that left or entered it, as ``change``, id, username and email.
 

@@ -27,6 +27,7 @@ from .. import fs
 from ..operators.constraints import TargetSpec
 
 _VERSION = re.compile(r"^v(\d{6})$")
+_USED = re.compile(r"^v(\d{6})\b")
 _BUCKET = re.compile(r"^bucket=(\d+)$")
 _TRUNCATE = re.compile(r"^truncate\s+(?:table\s+)?([\w.`\"]+)$", re.IGNORECASE)
 _DELETE = re.compile(r"^delete\s+from\s+([\w.`\"]+)(?:\s+where\s+(.+))?$", re.IGNORECASE | re.DOTALL)
@@ -54,6 +55,7 @@ class FileTarget:
     fmt: str = "parquet"
     base: str | None = None
     base_fmt: str = "parquet"
+    reserved: str | None = None
 
     # -- versions -------------------------------------------------------
     def _versions(self) -> list[int]:
@@ -65,7 +67,21 @@ class FileTarget:
         return fs.exists(self.spark, f"{self.path}/v{number:06d}/_SUCCESS")
 
     def _next_path(self) -> str:
-        return f"{self.path}/v{max(self._versions(), default=0) + 1:06d}"
+        """Where the next version goes: no number that a version, a failed load or a reservation has used."""
+        if self.reserved:
+            out, self.reserved = self.reserved, None
+            return out
+        names = fs.list_names(self.spark, self.path) if fs.exists(self.spark, self.path) else []
+        used = (_USED.match(name) for name in names)
+        return f"{self.path}/v{max((int(m.group(1)) for m in used if m), default=0) + 1:06d}"
+
+    def reserve(self) -> str:
+        """The folder that the next load will write; no other load ever gets it."""
+        out = self._next_path()
+        fs.mkdirs(self.spark, self.path)
+        fs.write_text(self.spark, f"{out}.reserved", "")
+        self.reserved = out
+        return out
 
     def current_path(self) -> str | None:
         """The newest committed version, found from the newest down.

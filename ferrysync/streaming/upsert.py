@@ -3,8 +3,8 @@
 Each micro-batch is reduced to one row per key (the latest by the order
 columns), then merged into the target: target rows with an arriving key are
 replaced, new keys are added, and the result is committed as the target's
-next version. The target is kept in hash buckets of the key, so a batch
-rewrites only the buckets its keys fall in.
+next version. A NULL in a key counts as a value. The target is kept in hash
+buckets of the key, so a batch rewrites only the buckets its keys fall in.
 
 Progress lives in the stream's checkpoint. A micro-batch that is replayed
 after a stop changes nothing, since the upsert is idempotent, so a stop at any
@@ -23,7 +23,7 @@ def upsert_batches(target: FileTarget, key_cols: list[str], order_cols: list[str
     """A ``foreachBatch`` function that upserts each micro-batch into ``target``."""
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        latest = last_per_key(batch.select(*target.spec.columns), key_cols, order_cols)
+        latest = last_per_key(batch.select(*target.spec.columns), key_cols, order_cols, nulls_distinct=False)
         target.upsert_by_key(latest, key_cols, buckets)
 
     return apply
