@@ -87,3 +87,10 @@ def case_insensitive_collisions(df: DataFrame, id_col: str, key_columns: list[st
     return (stacked.join(shared, ["key_column", "folded_value"], "left_semi")
             .groupBy("key_column", "folded_value")
             .agg(F.sort_array(F.collect_list("_id")).alias("ids")))
+
+
+def fingerprint(df: DataFrame) -> tuple[int, int]:
+    """Number of rows and the sum of their hashes, which tells two tables apart whatever the order of their rows."""
+    hashes = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")
+    rows, total = df.agg(F.count(F.lit(1)), F.sum(hashes)).first()
+    return int(rows), int(total or 0)

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..fs import exists
-from ..functions.jobdoc import check_document, document_problem, load_statements, parse_document, redacted, run_plan
+from ..functions.jobdoc import (channels, check_document, database_endpoint, database_reader, document_problem,
+                                load_statements, parse_document, redacted, run_plan)
 from ..operators.constraints import TargetSpec
 from ..operators.quality import ErrorLimit
 from ..session import new_work_dir
 from ..sinks.files import FileTarget
+from ..sinks.jdbc import JdbcTarget
 from ..sources.files import TableCatalog, read_table, table_path
 from ..sources.ranges import in_key_ranges, ranges_for_batch
 from ..sources.reader import ReaderSpec, load_source
@@ -128,6 +130,27 @@ def run_document(spark: SparkSession, tables_dir: str, body: str, target: FileTa
     return run_sync(spark, job, source, target)
 
 
+def run_between_databases(spark: SparkSession, body: str, spec: TargetSpec) -> SyncReport:
+    """Run one job document from the database that its reader names to the one that its writer names.
+
+    The source database applies the reader's query and filter, and the job's
+    channels say how many tasks read and write. ``spec`` declares the target
+    table. Both databases' JDBC drivers must be on the classpath.
+    """
+    problem = check_document(body)
+    if problem:
+        return SyncReport(outcome="invalid", reason=problem)
+    document = parse_document(body)
+    job, table, _ = job_from_document(document)
+    target = JdbcTarget(spark, database_endpoint(document["job"]["content"][0]["writer"]), table, spec,
+                        write_partitions=channels(document))
+    try:
+        source = database_reader(document).read(spark)
+    except Exception as exc:
+        return SyncReport(outcome="failed", reason=f"source: {exc}")
+    return run_sync(spark, job, source, target)
+
+
 REPORT_SCHEMA = ("job_id bigint, file_name string, valid boolean, reason string, outcome string, "
                  "source_rows bigint, rejected bigint, written bigint, target_rows bigint")
 

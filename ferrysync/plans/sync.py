@@ -31,7 +31,7 @@ from ..operators.constraints import REASON, TargetSpec, violation_reason, with_k
 from ..operators.keyed import ORD, admit_inserts, evict, needs_row_ids, replace_survivors, with_order
 from ..operators.mapping import (MappingError, check_widths, is_wildcard, match_target_names,
                                  resolve_wildcard)
-from ..operators.quality import ErrorLimit
+from ..operators.quality import ErrorLimit, fingerprint
 from ..operators.update import apply_updates
 from ..sources.files import TableCatalog
 from ..sources.reader import ReaderSpec, load_source
@@ -56,6 +56,8 @@ class SyncJob:
     order_by: list[str] | None = None
     order_unique: bool = True
     strict: bool = False
+    #: Compare the rows of a database target with what the load should leave, at the price of reading it twice.
+    verify: bool = False
     snapshot: bool = False
     rejects_dir: str | None = None
     #: Gets all rejected rows of an insert-mode load before it writes.
@@ -224,9 +226,9 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
         report.target_rows = report.target_before
         return _fail(report, "error limit exceeded")
 
-    before = target.current_paths() if job.writer.pre_sql and hasattr(target, "restore") else None
+    before = target.saved_state() if job.writer.pre_sql and hasattr(target, "restore") else None
     if not _run_statements(target, "pre", job.writer.pre_sql, report):
-        if before is not None and target.current_paths() != before:
+        if before is not None and target.saved_state() != before:
             target.restore(before)
         report.target_rows = target.count()
         return report
@@ -234,10 +236,14 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
 
     keys = spec.keys
     current = target.read()
+    verify, expected = job.verify or (job.strict and hasattr(target, "endpoint")), None
+    stated = [c for c in spec.columns if c not in spec.generated]  # the others get their values from the target
+    after = lambda old, new: fingerprint(old.select(*stated).unionByName(new.select(*stated))) if verify else None
     try:
         if mode == "insert" and not keys:
             if job.before_insert:
                 job.before_insert(rejects)
+            expected = after(current, valid)
             target.append(valid.select(*[c for c in spec.columns if c in valid.columns]))
             report.written = report.source_rows - report.rejected
             report.accepted = valid
@@ -258,6 +264,7 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
                 return _fail_load(target, before, report, "error limit exceeded")
             if job.before_insert:
                 job.before_insert(report.rejects)
+            expected = after(current, accepted)
             target.append(accepted.select(*[c for c in spec.columns if c in accepted.columns]))
             report.written = written
             report.accepted = accepted
@@ -269,6 +276,7 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
             # columns alone, combined map-side.
             kept = evict(with_key_values(current, keys), cand, keys) if keys else current
             cols = [c for c in spec.columns if c not in spec.generated or c in cand.columns]
+            expected = after(kept, survivors)
             if hasattr(target, "apply_replace"):
                 target.apply_replace(cand, survivors, keys)
             else:
@@ -286,6 +294,7 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
             if job.error_limit.exceeded(report.rejected, written):
                 _record_rejects(job, report)
                 return _fail_load(target, before, report, "error limit exceeded")
+            expected = after(new_target, new_target.limit(0))
             if hasattr(target, "apply_update"):
                 target.apply_update(changes, key_cols)
             else:
@@ -300,10 +309,12 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
     if mode == "insert":
         report.matched = (report.source_rows == report.written + report.rejected
                           and report.target_rows - report.target_after_hooks == report.written)
-    else:
+    elif hasattr(target, "committed_rows"):
         # A file target is read back and compared with the surviving rows that went into its write.
         report.matched = (report.source_rows == report.written + report.rejected
-                          and report.target_rows == getattr(target, "committed_rows", report.target_rows))
+                          and report.target_rows == target.committed_rows)
+    if verify:
+        report.matched = report.matched is not False and fingerprint(target.read().select(*stated)) == expected
     if job.strict and not report.matched:
         report.outcome, report.reason = "failed", "counts do not reconcile"  # the rows are in the target
         return report
@@ -342,7 +353,7 @@ def _fail(report: SyncReport, reason: str) -> SyncReport:
     return report
 
 
-def _fail_load(target, before: list[str] | None, report: SyncReport, reason: str) -> SyncReport:
+def _fail_load(target, before, report: SyncReport, reason: str) -> SyncReport:
     """Fail after the pre-load statements; a target that keeps versions gets back the rows it had before them."""
     if before is not None:
         target.restore(before)

@@ -218,6 +218,10 @@ class FileTarget:
         self.committed_rows = seen.get["rows"]
         return out
 
+    def saved_state(self) -> list[str]:
+        """What ``restore`` needs to bring the live rows back."""
+        return self.current_paths()
+
     def restore(self, paths: list[str]) -> str:
         """Make the rows in ``paths``, the folders of an earlier version, live again without copying them."""
         return self.append(self.spark.createDataFrame([], self.spec.schema), included=paths)

@@ -30,7 +30,7 @@ def test_repair_makes_the_copy_equal(spark):
     ("postgresql", {"schema": "crm", "columns": ["id"]}, "SELECT id FROM crm.users"),
     ("oracle", {"columns": ["ID"]}, 'SELECT "ID" FROM "users"'),
     ("mysql", {"selectSql": "select id from a where x or y;", "where": "id > 5"},
-     "SELECT * FROM (select id from a where x or y) q WHERE id > 5"),
+     "select id from a WHERE (x or y) AND (id > 5)"),
 ])
 def test_reader_query(vendor, params, query):
     assert reader_query(vendor, {"table": "users"} | params)[2] == query
