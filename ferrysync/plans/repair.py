@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sinks.files import FileTarget
@@ -40,3 +40,43 @@ def repair_copy(source: DataFrame, target: FileTarget, key: str) -> DataFrame:
         target.restore(before)
         raise RuntimeError(f"the repaired copy {target.name} still differs from its source")
     return faults
+
+
+def group_differences(source: DataFrame, copy: DataFrame, group: Column) -> DataFrame:
+    """For every ``part`` of a table without a key, how many rows its copy has ``lost`` and has in ``surplus``.
+
+    Rows are equal if all columns are, NULL included, and count as often as
+    they occur. Parts whose number of rows and sum of row hashes agree are
+    equal; only the rows of the others are compared one with another.
+    """
+    columns = [F.col(f"`{c}`") for c in source.columns]
+    summed = lambda df, name: (df.groupBy(group.alias("part"))
+                               .agg(F.count(F.lit(1)).alias(f"{name}_rows"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias(f"{name}_sum")))
+    left, right = summed(source, "source"), summed(copy.select(*source.columns), "copy").withColumnRenamed("part", "copy_part")
+    parts = left.join(right, F.col("part").eqNullSafe(F.col("copy_part")), "left").fillna(0, ["copy_rows"]).checkpoint()
+    unequal = (F.col("source_rows") != F.col("copy_rows")) | ~F.col("source_sum").eqNullSafe(F.col("copy_sum"))
+    open_ = parts.where(unequal).select(F.col("part").alias("open"))
+    rows = (source.withColumn("_side", F.lit(1)).unionByName(copy.select(*source.columns).withColumn("_side", F.lit(-1)))
+            .join(F.broadcast(open_) if open_.count() < 10_000 else open_, group.eqNullSafe(F.col("open")), "left_semi"))
+    balance = rows.groupBy(*columns).agg(F.sum("_side").alias("more"))
+    found = balance.groupBy(group.alias("of")).agg(F.sum(F.greatest("more", F.lit(0))).alias("lost"),
+                                                   F.sum(F.greatest(-F.col("more"), F.lit(0))).alias("surplus"))
+    return (parts.join(found, F.col("part").eqNullSafe(F.col("of")), "left").fillna(0, ["lost", "surplus"])
+            .select("part", "source_rows", "copy_rows", "lost", "surplus", ((F.col("lost") == 0) & (F.col("surplus") == 0)).alias("matched")))
+
+
+def reload_differing_groups(source: DataFrame, target: FileTarget, group: Column) -> DataFrame:
+    """Reload the parts of ``target`` that differ from ``source`` in any row, in one version; the differences found before.
+
+    The copy is checked again. If that finds a difference, it gets its earlier
+    rows back and the reload fails.
+    """
+    source = source.select(*target.spec.columns)
+    found = group_differences(source, target.read(), group).checkpoint()
+    before, bad = target.current_paths(), found.where("NOT matched").select(F.col("part").alias("bad"))
+    inside = group.eqNullSafe(F.col("bad"))
+    target.commit(target.read().join(bad, inside, "left_anti").unionByName(source.join(bad, inside, "left_semi")))
+    if not group_differences(source, target.read(), group).where("NOT matched").isEmpty():
+        target.restore(before)
+        raise RuntimeError(f"the reloaded copy {target.name} still differs from its source")
+    return found
