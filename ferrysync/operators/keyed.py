@@ -73,6 +73,17 @@ def _flag_group_extreme(df: DataFrame, keys: tuple[UniqueKey, ...], agg) -> Colu
     return df, _all(flags)
 
 
+def _value_hashes(keys: tuple[UniqueKey, ...]) -> Column:
+    """A hash of the row's value of each key, NULL where it has none."""
+    return F.array(*[F.when(F.col(key_column(k)).isNotNull(), F.xxhash64(F.lit(i), F.col(key_column(k)))) for i, k in enumerate(keys)])
+
+
+def repeated_values(df: DataFrame, keys: tuple[UniqueKey, ...]) -> DataFrame:
+    """``_hash`` of every key value that more than one row holds, besides a few that only share their hash."""
+    return (df.select(F.explode(_value_hashes(keys)).alias("_hash")).where("_hash IS NOT NULL")
+            .groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash"))
+
+
 def replace_survivors(incoming: DataFrame, keys: tuple[UniqueKey, ...],
                       checkpoint=lambda df: df.checkpoint(),
                       distinct_keys: tuple[UniqueKey, ...] = ()) -> DataFrame:
@@ -83,12 +94,11 @@ def replace_survivors(incoming: DataFrame, keys: tuple[UniqueKey, ...],
     ``distinct_keys`` are keys whose values the caller guarantees are not
     repeated among the incoming rows; they cannot delete anything.
 
-    With several keys, the key values held by more than one row are found
-    with one map-side combined aggregate over the key columns alone, keeping
-    each group's latest ``_ord``; the rows that lose to a later one are then
-    removed with one anti-join on ``_ord``. Only narrow key projections are
-    shuffled, and the two small sides are broadcast when their counted size
-    allows it.
+    With several keys, one aggregate over the hashes of their values finds
+    those that more than one row holds. Only the rows with such values are
+    compared, and those that lose to a later one are removed with one
+    anti-join on ``_ord``. The two small sides are broadcast when their counted
+    size allows it.
     """
     cols = incoming.columns
     counted = [k for k in keys if k not in distinct_keys]
@@ -112,26 +122,24 @@ def replace_survivors(incoming: DataFrame, keys: tuple[UniqueKey, ...],
             row = F.struct(*[F.col(f"`{c}`") for c in cols])
             latest = keyed.agg(F.max_by(row, F.col(ORD)).alias("_r")).select("_r.*")
         return latest.unionByName(incoming.where(F.col(kc).isNull()))
-    stacked = (incoming.select(ORD, F.explode(F.array(*[
-        F.struct(F.lit(k.name).alias("_key"),
-                 as_text(F.col(key_column(k)), types[key_column(k)]).alias("_value")) for k in counted]))
-        .alias("_kv")).select(ORD, "_kv.*").where(F.col("_value").isNotNull()))
-    groups = (stacked.groupBy("_key", "_value")
-              .agg(F.count(F.lit(1)).alias("_n"), F.max(ORD).alias("_last"))
-              .where(F.col("_n") > 1).drop("_n"))
-    groups = checkpoint(groups)
-    n_groups = groups.count()
-    if not n_groups:
+    repeated = checkpoint(repeated_values(incoming, counted))
+    n_repeated = repeated.count()
+    if not n_repeated:
         return incoming
-    lookup = F.broadcast(groups) if n_groups <= BROADCAST_KEYS else groups
-    losers = (stacked.join(lookup, ["_key", "_value"]).where(F.col(ORD) != F.col("_last"))
-              .select(ORD).distinct())
+    hashes = _value_hashes(counted)
+    values = F.explode(F.arrays_zip(hashes.alias("_hash"), F.array(*[
+        as_text(F.col(key_column(k)), types[key_column(k)]) for k in counted]).alias("_value"))).alias("_kv")
+    suspects = (incoming.select(ORD, values).select(ORD, "_kv.*")
+                .join(F.broadcast(repeated) if n_repeated <= BROADCAST_KEYS else repeated, "_hash", "left_semi"))
+    last = suspects.groupBy("_hash", "_value").agg(F.max(ORD).alias("_last"))
+    losers = suspects.join(last, ["_hash", "_value"]).where(F.col(ORD) != F.col("_last")).select(ORD).distinct()
     losers = checkpoint(losers)
     side = F.broadcast(losers) if losers.count() <= BROADCAST_KEYS else losers
     return incoming.join(side, ORD, "left_anti")
 
 
-def evict(target: DataFrame, incoming: DataFrame, keys: tuple[UniqueKey, ...]) -> DataFrame:
+def evict(target: DataFrame, incoming: DataFrame, keys: tuple[UniqueKey, ...], reload: bool = False,
+          checkpoint=lambda df: df.checkpoint()) -> DataFrame:
     """Target rows that share no key with any incoming row.
 
     Every accepted incoming row evicts its victims, even one that a later row
@@ -143,11 +151,23 @@ def evict(target: DataFrame, incoming: DataFrame, keys: tuple[UniqueKey, ...]) -
     full rows pass through a single anti-join on that value, which adaptive
     execution broadcasts when the evicted set turns out small. Target rows
     whose primary value is NULL are checked key by key.
+
+    In a ``reload`` most target rows are expected to go by their primary value.
+    Only the keys of the others are then compared with the incoming ones.
     """
     if len(keys) == 1:
         return _evict_by_each_key(target, incoming, keys)
     pk = key_column(keys[0])
     identified = target.where(F.col(pk).isNotNull())
+    unidentified = _evict_by_each_key(target.where(F.col(pk).isNull()), incoming, keys)
+    if reload:
+        rest = checkpoint(identified.select(*map(key_column, keys)).join(incoming.select(pk), pk, "left_anti"))
+        few = F.broadcast if rest.count() <= BROADCAST_KEYS else lambda df: df
+        stay = rest
+        for kc in map(key_column, keys[1:]):
+            taken = incoming.select(kc).join(few(rest.select(kc)), kc, "left_semi").distinct()
+            stay = stay.join(taken, kc, "left_anti")
+        return identified.join(few(stay.select(pk)), pk, "left_semi").unionByName(unidentified)
     hit = None
     for k in keys:
         kc = key_column(k)
@@ -155,9 +175,7 @@ def evict(target: DataFrame, incoming: DataFrame, keys: tuple[UniqueKey, ...]) -
         found = (identified.select(pk) if kc == pk else identified.select(pk, kc).where(F.col(kc).isNotNull()))
         found = found.join(wanted, kc, "left_semi").select(pk)
         hit = found if hit is None else hit.unionByName(found)
-    kept = identified.join(hit, pk, "left_anti")
-    unidentified = _evict_by_each_key(target.where(F.col(pk).isNull()), incoming, keys)
-    return kept.unionByName(unidentified)
+    return identified.join(hit, pk, "left_anti").unionByName(unidentified)
 
 
 def _evict_by_each_key(target: DataFrame, incoming: DataFrame, keys: tuple[UniqueKey, ...]) -> DataFrame:
@@ -239,31 +257,23 @@ def admit_inserts(candidates: DataFrame, keys: tuple[UniqueKey, ...], target: Da
         # the counts below only their key columns.
         free, target_dups = candidates, candidates.where(F.lit(False))
 
-    # Key values held by more than one free row, for all counted keys in one
-    # aggregation (values compared as text).
+    # Key values held by more than one free row, for all counted keys in one aggregation.
     counted = [k for k in keys if k not in distinct_keys]
     if not counted:
         return free, target_dups
-    types = {f.name: f.dataType for f in free.schema.fields}
-    text = {k.name: as_text(F.col(key_column(k)), types[key_column(k)]) for k in counted}
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(k.name).alias("_key"), text[k.name].alias("_value")) for k in counted]))
-    counts = (free.select(stacked.alias("_kv")).select("_kv.*").where(F.col("_value").isNotNull())
-              .groupBy("_key", "_value").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1))
-    counts = checkpoint(counts.select("_key", "_value"))
-    sizes = {r["_key"]: r["n"] for r in counts.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).collect()}
-    shared = [(k, counts.where(F.col("_key") == k.name).select(F.col("_value").alias("_v")), sizes[k.name])
-              for k in counted if sizes.get(k.name)]
-    if not shared:
+    repeated = checkpoint(repeated_values(free, counted))
+    n_repeated = repeated.count()
+    if not n_repeated:
         return free, target_dups
 
-    flagged, conflicts = free, []
-    for k, values, n in shared:
-        kc = key_column(k)
+    types = {f.name: f.dataType for f in free.schema.fields}
+    text = {k.name: as_text(F.col(key_column(k)), types[key_column(k)]) for k in counted}
+    flagged, conflicts = free.withColumn("_hashes", _value_hashes(counted)), []
+    lookup = F.broadcast(repeated) if n_repeated <= BROADCAST_KEYS else repeated
+    for i, k in enumerate(counted):
         flag = f"_s_{k.name}"
-        lookup = values.withColumn(flag, F.lit(True))
-        lookup = F.broadcast(lookup) if n <= BROADCAST_KEYS else lookup
-        flagged = flagged.join(lookup, text[k.name] == F.col("_v"), "left").drop("_v")
+        flagged = (flagged.withColumn("_own", F.col("_hashes")[i])
+                   .join(lookup.withColumn(flag, F.lit(True)), F.col("_own") == F.col("_hash"), "left").drop("_own", "_hash"))
         conflicts.append(F.col(flag).isNotNull())
     in_conflict = _any(conflicts)
     accepted = [flagged.where(~in_conflict).select(*cols)]

@@ -32,16 +32,27 @@ def _key_texts(df: DataFrame, keys: list[UniqueKey]) -> Column:
     return F.array(*[as_text(k.value(), t.dataType) for k, t in zip(keys, types)])
 
 
-def _refuse_held_values(judged: DataFrame, target: DataFrame, keys: list[UniqueKey]) -> DataFrame:
-    """``judged`` with the reason ``duplicate`` for valid rows that would take a value another row holds."""
-    judged = judged.withColumn("_event", F.monotonically_increasing_id()).checkpoint()
+def _refuse_held_values(judged: DataFrame, target: DataFrame, keys: list[UniqueKey], listed: list[str]) -> DataFrame:
+    """``judged`` with the reason ``duplicate`` for valid rows that would take a value another row holds.
+
+    ``_own`` has the key values that the matched row has now. Only rows that an
+    incoming one gives another value take part.
+    """
+    values = _key_texts(judged, keys)
+    valid = judged.where(F.col(REASON).isNull())
+    change = F.struct(ORD, *listed).alias("_change")
+    moved = valid.where(~F.col("_own").eqNullSafe(values)).select(F.col(KEY).alias("_moved")).distinct().checkpoint()
+    if moved.isEmpty():
+        return judged
     row = lambda df: as_text(F.col(KEY), df.schema[KEY].dataType)
-    events = judged.where(F.col(REASON).isNull()).select(
-        F.col("_event").alias("event"), ORD, row(judged).alias("row"), _key_texts(judged, keys).alias("values"))
+    events = (valid.join(moved, F.col(KEY).eqNullSafe(F.col("_moved")), "left_semi")
+              .select(F.monotonically_increasing_id().alias("event"), KEY, change, ORD, row(judged).alias("row"), values.alias("values"))
+              .checkpoint())
     holders = target.select(row(target).alias("row"), _key_texts(target, keys).alias("values"))
-    refused = refused_by_unique_keys(events, holders).select(F.col("event").alias("_event"), F.lit("duplicate").alias("_held"))
-    return (judged.join(refused, "_event", "left").withColumn(REASON, F.coalesce(REASON, "_held"))
-            .drop("_event", "_held").checkpoint())
+    refused = events.join(refused_by_unique_keys(events.drop(KEY, "_change"), holders), "event", "left_semi")
+    refused = refused.select(KEY, "_change", F.lit("duplicate").alias("_held")).distinct().checkpoint()
+    return (judged.withColumn("_change", F.struct(ORD, *listed)).join(refused, [KEY, "_change"], "left")
+            .withColumn(REASON, F.coalesce(REASON, "_held")).drop("_held", "_change"))
 
 
 def apply_updates(target: DataFrame, incoming: DataFrame, key_cols: list[str],
@@ -56,13 +67,14 @@ def apply_updates(target: DataFrame, incoming: DataFrame, key_cols: list[str],
     incoming = incoming.withColumn(KEY, F.struct(*key_cols))
     listed = [c for c in incoming.columns if c not in key_cols and not c.startswith("_")]
     others = [f for f in spec.schema.fields if f.name not in key_cols and f.name not in listed]
-    carried = target.select(KEY, F.lit(True).alias("_hit"), *[f.name for f in others if f.name in target.columns])
+    claimed = [k for k in spec.keys if set(k.columns) & set(listed)]
+    own = _key_texts(target, claimed) if claimed else F.lit(None)
+    carried = target.select(KEY, F.lit(True).alias("_hit"), own.alias("_own"), *[f.name for f in others if f.name in target.columns])
     judged = incoming.join(carried, KEY, "left")
     judged = judged.withColumns({f.name: F.lit(None).cast(f.dataType) for f in others if f.name not in target.columns})
     judged = judged.withColumn(REASON, violation_reason(spec, spec.columns))
-    claimed = [k for k in spec.keys if set(k.columns) & set(listed)]
     if claimed:
-        judged = _refuse_held_values(judged, target, claimed)
+        judged = _refuse_held_values(judged, target, claimed, listed)
 
     good = judged.where(F.col(REASON).isNull())
     payload = F.struct(F.col(ORD).alias("o"), *[F.col(c) for c in listed])

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from ..operators.conform import conform
 from ..operators.constraints import REASON, TargetSpec, violation_reason, with_key_values
-from ..operators.keyed import ORD, admit_inserts, evict, needs_row_ids, replace_survivors, with_order
+from ..operators.keyed import BROADCAST_KEYS, ORD, admit_inserts, evict, needs_row_ids, replace_survivors, with_order
 from ..operators.mapping import (MappingError, check_widths, is_wildcard, match_target_names,
                                  resolve_wildcard)
 from ..operators.quality import ErrorLimit, fingerprint
@@ -176,7 +176,7 @@ def with_checked_order(job: SyncJob, source: DataFrame, spec: TargetSpec) -> Syn
         return job
     mapped, _ = map_to_target(source, job.writer.columns, spec.columns)
     order_by = [c for c in order_by if c in mapped.columns]
-    if not order_by or mapped.groupBy(*order_by).count().where("count > 1").take(1):
+    if not order_by or (mapped.groupBy(*order_by).count().agg(F.max("count")).first()[0] or 0) > 1:
         return replace(job, order_unique=False)
     return job
 
@@ -274,7 +274,9 @@ def run_sync(spark: SparkSession, job: SyncJob, source: TableCatalog | DataFrame
                                            else unique_order_keys(job, spec)) if keys else cand)
             # Eviction needs only the incoming key values: a pass over the key
             # columns alone, combined map-side.
-            kept = evict(with_key_values(current, keys), cand, keys) if keys else current
+            kept = current
+            if keys and (verify or not hasattr(target, "apply_replace")):
+                kept = evict(with_key_values(current, keys), cand, keys, reload=report.source_rows > BROADCAST_KEYS)
             cols = [c for c in spec.columns if c not in spec.generated or c in cand.columns]
             expected = after(kept, survivors)
             if hasattr(target, "apply_replace"):

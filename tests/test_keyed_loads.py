@@ -206,5 +206,6 @@ def test_evict_matches_brute_force(spark, target_rows, incoming_rows):
     schema = "a int, b int, u string, e string"
     t = with_key_values(spark.createDataFrame(unique_target, schema), PAIR_KEYS)
     i = with_key_values(spark.createDataFrame(incoming_rows, schema), PAIR_KEYS)
-    got = sorted((tuple(r) for r in evict(t, i, PAIR_KEYS).select("a", "b", "u", "e").collect()), key=repr)
-    assert got == _brute_evict(unique_target, incoming_rows)
+    for reload in (False, True):
+        got = sorted((tuple(r) for r in evict(t, i, PAIR_KEYS, reload).select("a", "b", "u", "e").collect()), key=repr)
+        assert got == _brute_evict(unique_target, incoming_rows), reload
