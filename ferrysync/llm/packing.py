@@ -2,8 +2,8 @@
 
 The packing problem depends only on how many pieces there are of each length,
 and at most ``capacity`` lengths exist. The search runs on these counts: it
-takes the largest piece left, enumerates the fillings of the room beside it
-that no other filling dominates, and uses one as often as the counts allow.
+takes the largest piece left and enumerates all fillings of the room beside it
+that no other filling dominates, starting from what best-fit packing finds.
 Branches whose waste already rules out fewer sequences are cut. Spark then
 numbers the pieces of every length and looks their places up in the plan.
 """
@@ -17,8 +17,8 @@ from array import array
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from functools import cache, lru_cache
-from operator import le
+from functools import cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -34,8 +34,9 @@ WORD_MEMO = 600_000
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 #: Words that the tokenizer gets as one line.
 LINE_WORDS = 256
-#: Effort of the search: branches it opens; in each, fillings it uses and pieces it looks at to find them.
-BRANCHES, FILLINGS, TRIES = 20_000, 4, 3_000
+#: Steps that each search may take, fillings of a sequence that the first one tries, and lengths up to which the pieces
+#: that were left before are remembered.
+STEPS, FIRST_FILLINGS, REMEMBERED_LENGTHS = 3_000_000, 4, 64
 #: Pieces of one length that one task numbers.
 NUMBERED_ROWS = 200_000
 
@@ -65,76 +66,110 @@ def best_fit_decreasing(counts: dict[int, int], capacity: int) -> list[tuple[Pat
     return [entry for entries in open_.values() for entry in entries]
 
 
-@lru_cache(1 << 18)
-def _dominates(one: Pattern, other: Pattern) -> bool:
-    """Whether the pieces of ``other`` fit into the places of the pieces of ``one``; both have the longest first."""
-    if len(other) <= len(one) and all(map(le, other, one)):
-        return True  # one piece in each place
-    rooms = sorted(one)
-    for length in sorted(other, reverse=True):
-        at = next((i for i, r in enumerate(rooms) if r >= length), None)
-        if at is None:
-            return False
-        rooms[at] -= length
-        rooms.sort()
-    return True
+class OutOfEffort(Exception):
+    """The search has taken all the steps it may."""
+
+
+class Effort:
+    """Steps that a search may still take."""
+
+    def __init__(self, steps: int):
+        self.steps = steps
+
+    def spend(self, steps: int) -> None:
+        self.steps -= steps
+        if self.steps < 0:
+            raise OutOfEffort
+
 
+def _sums(pattern: Pattern) -> set[int]:
+    """What each part of the pattern, also none of it, adds up to."""
+    sums = {0}
+    for length in pattern:
+        sums |= {s + length for s in sums}
+    return sums
 
-def fillings(counts: Counter, room: int) -> list[Pattern]:
-    """Undominated ways to fill ``room`` from the pieces left, least waste first."""
-    if counts[room]:
-        return [(room,)]  # one piece that fits exactly dominates every other filling
+
+def fillings(counts: Counter, room: int, effort: Effort) -> Iterator[Pattern]:
+    """All undominated ways to fill ``room`` from the pieces left, least waste first.
+
+    A filling is dominated if a free piece is longer than a part of it, or as
+    long as several of its pieces together, and still fits in their place: the
+    pieces that it frees fit where it would have gone.
+    """
     lengths = sorted(x for x, n in counts.items() if n and x <= room)
-    if not lengths:
-        return [()]
-    found: dict[Pattern, tuple[int, int]] = {}  # waste and number of pieces
-    tries = TRIES
-
-    def extend(chosen: Pattern, rest: int, top: int) -> bool:
-        """Add pieces no longer than the last; true once a filling without waste is found."""
-        nonlocal tries
-        at = bisect_right(lengths, min(rest, top))
-        full = True
-        for length in reversed(lengths[max(0, at - 64): at]):
-            if counts[length] <= chosen.count(length):
-                continue
-            full, tries = False, tries - 1
-            last = rest - length
-            if last and last <= length and (n := counts.get(last)) and n > (chosen + (length,)).count(last):
-                found[chosen + (length, last)] = 0, len(chosen) + 2
-                return True
-            if extend(chosen + (length,), last, length) or tries < 0:
-                return tries >= 0 or not found
-        if full:
-            found[chosen] = rest, len(chosen)
-            return rest == 0
-        return False
-
-    extend((), room, room)
-    best: list[Pattern] = []
-    for pattern in sorted(found, key=found.__getitem__):
-        if not any(_dominates(b, pattern) for b in best):
-            best.append(pattern)
-        if len(best) == FILLINGS:
-            break
-    return best
+    effort.spend(1 + len(lengths) // 16)
+    if not lengths or lengths[-1] == room:
+        yield tuple(lengths[-1:])
+        return
+    reach, most = [1], (1 << room + 1) - 1  # bits: the sums that the shortest lengths can make
+    for length in lengths:
+        sums, left, take = reach[-1], min(counts[length], room // length), 1
+        while left:
+            take = min(take, left)
+            sums |= sums << take * length & most
+            left, take = left - take, 2 * take
+        reach.append(sums)
+
+    def extend(chosen: Pattern, sums: frozenset[int], rest: int, top: int) -> Iterator[Pattern]:
+        """Fillings of exactly ``rest`` more, with pieces no longer than the last."""
+        if not rest:
+            yield chosen
+            return
+        for i in range(bisect_right(lengths, rest, 0, top) - 1, -1, -1):
+            if not reach[i + 1] >> rest & 1:
+                return
+            length = lengths[i]
+            effort.spend(1 + len(sums))
+            together = {s + length for s in sums}
+            if counts[length] > chosen.count(length) and not any(counts.get(s, 0) > chosen.count(s) for s in together):
+                yield from extend((*chosen, length), sums | together | {length}, rest - length, i + 1)
+
+    def widens(pattern: Pattern, waste: int) -> bool:
+        """Whether a free piece is longer than a part of the pattern by no more than the waste."""
+        sums = _sums(pattern)
+        effort.spend(len(sums))
+        return any(counts[x] > pattern.count(x) for s in sums
+                   for x in lengths[bisect_right(lengths, s): bisect_right(lengths, s + waste)])
+
+    for waste in range(room + 1):
+        if reach[-1] >> room - waste & 1:
+            for pattern in extend((), frozenset(), room - waste, len(lengths)):
+                if not waste or not widens(pattern, waste):
+                    yield pattern
 
 
 def complete_bins(counts: dict[int, int], capacity: int) -> list[tuple[Pattern, int]]:
-    """Patterns of piece lengths and how often each is used, in as few sequences as the search finds."""
+    """Patterns of piece lengths and how often each is used, in as few sequences as the search finds.
+
+    The search first uses the best few fillings of each sequence, as often as
+    the pieces allow, then all fillings, on further branches once only.
+    """
     best = best_fit_decreasing(counts, capacity)
+    for width in (FIRST_FILLINGS, None):
+        best = _fewer_bins(counts, capacity, best, width)
+    return best
+
+
+def _fewer_bins(counts: dict[int, int], capacity: int, best: list[tuple[Pattern, int]], width: int | None) -> list[tuple[Pattern, int]]:
+    """A plan with fewer sequences than ``best``, or ``best``; of each sequence only ``width`` fillings are tried if that is given."""
     fewest, rest = sum(n for _, n in best), sum(x * n for x, n in counts.items())
     bound = max(math.ceil(rest / capacity), sum(n for x, n in counts.items() if 2 * x > capacity))
     left, path, used = Counter({x: n for x, n in counts.items() if n}), [], 0
+    effort, reached = Effort(STEPS), {}  # sequences used before with the same pieces left
 
     def options() -> Iterator[tuple[Pattern, int]]:
         largest = max(left)
-        left[largest] -= 1
-        ways = fillings(left, capacity - largest)
-        left[largest] += 1
-        for way in ways:
-            need = Counter((largest, *way))
-            yield (largest, *way), min(left[x] // n for x, n in need.items())
+        others = left.copy()
+        others[largest] -= 1
+        several = []
+        for way in islice(fillings(others, capacity - largest, effort), width):
+            pattern = (largest, *way)
+            times = min(left[x] // n for x, n in Counter(pattern).items())
+            yield pattern, times
+            if times > 1 and not width:
+                several.append(pattern)
+        yield from ((pattern, 1) for pattern in several)
 
     def change(pattern: Pattern, by: int) -> None:
         nonlocal rest, used
@@ -144,23 +179,36 @@ def complete_bins(counts: dict[int, int], capacity: int) -> list[tuple[Pattern,
                 del left[x]
         rest, used = rest + by * sum(pattern), used - by
 
-    frames, branches = [options()] if left else [], 0
-    while frames and branches < BRANCHES and fewest > bound:
-        step = next(frames[-1], None)
-        if step is None:
-            frames.pop()
-            if path:
-                change(*path.pop())
-            continue
-        branches += 1
-        change(step[0], -step[1])
-        path.append(step)
-        if used + math.ceil(rest / capacity) < fewest and left:
-            frames.append(options())
-            continue
-        if not left and used < fewest:
-            best, fewest = list(path), used
-        change(*path.pop())
+    def worth_a_branch() -> bool:
+        if not left or used + math.ceil(rest / capacity) >= fewest:
+            return False
+        if len(left) > REMEMBERED_LENGTHS:
+            return True
+        pieces = frozenset(left.items())
+        if reached.get(pieces, fewest) <= used:
+            return False
+        reached[pieces] = used
+        return True
+
+    frames = [options()] if left else []
+    try:
+        while frames and fewest > bound:
+            step = next(frames[-1], None)
+            if step is None:
+                frames.pop()
+                if path:
+                    change(*path.pop())
+                continue
+            change(step[0], -step[1])
+            path.append(step)
+            if worth_a_branch():
+                frames.append(options())
+                continue
+            if not left and used < fewest:
+                best, fewest = list(path), used
+            change(*path.pop())
+    except OutOfEffort:
+        pass
     return best
 
 

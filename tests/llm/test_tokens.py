@@ -1,8 +1,9 @@
 import base64
 import math
 import os
+import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -82,6 +83,59 @@ def test_complete_bins_search_long_enough_for_the_bound():
     assert sum(n for _, n in complete_bins(counts, 100)) == math.ceil(sum(x * n for x, n in counts.items()) / 100) == 31
 
 
+def fewest_sequences(pieces, capacity):
+    """The optimum, by trying every place for every piece."""
+    best = len(pieces)
+
+    def place(i, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if i == len(pieces):
+            best = len(rooms)
+            return
+        for room in {r for r in rooms if r >= pieces[i]}:
+            rest = list(rooms)
+            rest.remove(room)
+            place(i + 1, [*rest, room - pieces[i]])
+        place(i + 1, [*rooms, capacity - pieces[i]])
+
+    pieces = sorted(pieces, reverse=True)
+    place(0, [])
+    return best
+
+
+def test_fillings_are_all_but_the_dominated():
+    ways = lambda pieces, room: set(packing.fillings(Counter(pieces), room, packing.Effort(10_000)))
+    assert ways([5, 4, 3, 2], 7) == {(5, 2), (4, 3)}
+    assert ways([7, 4, 3], 7) == {(7,)} and ways([4, 3, 8], 2) == {()} and ways([2, 2, 3], 5) == {(3, 2)}
+
+
+def test_complete_bins_find_the_optimum_of_small_cases():
+    rng = random.Random(1)
+    cases = [[18, 19, 22, 23, 27, 33, 49, 50, 59]]
+    for n in range(300):
+        cut = [rng.randrange(1, 70) for _ in range(rng.randrange(1, 14))]
+        while n % 2 and sum(cut) % 100:  # cut from full sequences
+            a = rng.randrange(5, 60)
+            b = rng.randrange(5, 95 - a)
+            cut = [a, b, 100 - a - b] + (cut if sum(cut) % 100 == 0 else [])
+        cases.append((cut * 4)[:12] if n % 6 == 1 else cut[:13])
+    for pieces in cases:
+        assert sum(n for _, n in complete_bins(Counter(pieces), 100)) == fewest_sequences(pieces, 100), pieces
+
+
+def test_complete_bins_fill_forty_sequences_again():
+    rng = random.Random(2)
+    for _ in range(6):
+        pieces = []
+        for _ in range(40):
+            a = rng.randrange(10, 70)
+            b = rng.randrange(5, 95 - a)
+            pieces += [a, b, 100 - a - b]
+        assert sum(n for _, n in complete_bins(Counter(pieces), 100)) == 40
+
+
 def test_packed_texts(spark, tables, monkeypatch):
     monkeypatch.setattr(packing, "NUMBERED_ROWS", 20)
     docs = spark.createDataFrame([(10_000 + i, t) for i, t in enumerate(TEXTS)] + [(9, "twice"), (9, "twice")],
