@@ -2,8 +2,9 @@
 
 import pytest
 
-from ferrysync.operators.constraints import UniqueKey, with_key_values
-from ferrysync.operators.keyed import evict
+from ferrysync.operators.constraints import TargetSpec, UniqueKey, with_key_values
+from ferrysync.operators.keyed import ORD, evict
+from ferrysync.operators.update import apply_updates
 
 KEYS = (UniqueKey(("id",)), UniqueKey(("name",)))
 
@@ -38,3 +39,23 @@ def test_a_small_replace_load_shuffles_no_target_row(spark, large_tables):
     kept = evict(target, rows_of(spark, [(1, "n3", "y")]), KEYS)
     assert shuffles_with(kept, "held") == 0
     assert sorted(r.name for r in kept.collect()) == ["n0", "n2", "n20", "n4", "n5", "n6", "n7", "n8"]
+
+
+def test_a_reload_by_one_key_shuffles_no_target_row(spark, large_tables):
+    target = rows_of(spark, [(i, f"n{i}", "x") for i in range(9)] + [(None, "none", "x")], KEYS[:1])
+    kept = evict(target, rows_of(spark, [(i, "", "y") for i in range(8)], KEYS[:1]), KEYS[:1], reload=True)
+    assert shuffles_with(kept, "held") == 0
+    assert sorted(r.name for r in kept.collect()) == ["n8", "none"]
+
+
+def test_an_update_shuffles_only_unlisted_columns_of_the_target(spark, large_tables):
+    schema = "a long, b int, listed string, other string"
+    target = spark.createDataFrame([(1, 1, "old", "p"), (1, 1, "old", "q"), (1, None, "old", "r"), (2, 1, "old", "s")], schema)
+    incoming = spark.createDataFrame([(1, 1, "early", 1), (1, 1, None, 2), (1, None, "new", 1), (3, 1, "new", 1)],
+                                     f"a long, b int, listed string, {ORD} int")
+    updated, rejected, changes = apply_updates(target, incoming, ["a", "b"], TargetSpec(target.schema))
+    assert shuffles_with(updated, "listed") == 0
+    assert sorted(map(tuple, updated.collect()), key=repr) == [
+        (1, 1, None, "p"), (1, 1, None, "q"), (1, None, "new", "r"), (2, 1, "old", "s"), (3, 1, "new", None)]
+    assert rejected.count() == 0
+    assert sorted(map(tuple, changes.collect()), key=repr) == [(1, 1, None), (1, None, "new"), (3, 1, "new")]
