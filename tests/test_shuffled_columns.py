@@ -1,9 +1,10 @@
 """Keyed loads send key values, not whole rows of a large target, through a shuffle."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ferrysync.operators.constraints import TargetSpec, UniqueKey, with_key_values
-from ferrysync.operators.keyed import ORD, evict
+from ferrysync.operators.keyed import ORD, admit_inserts, evict
 from ferrysync.operators.update import apply_updates
 
 KEYS = (UniqueKey(("id",)), UniqueKey(("name",)))
@@ -59,3 +60,13 @@ def test_an_update_shuffles_only_unlisted_columns_of_the_target(spark, large_tab
         (1, 1, None, "p"), (1, 1, None, "q"), (1, None, "new", "r"), (2, 1, "old", "s"), (3, 1, "new", None)]
     assert rejected.count() == 0
     assert sorted(map(tuple, changes.collect()), key=repr) == [(1, 1, None), (1, None, "new"), (3, 1, "new")]
+
+
+def test_an_insert_load_shuffles_whole_rows_once(spark, large_tables):
+    plans = []
+    target = rows_of(spark, [(1, "a", "x"), (2, "b", "x")])
+    rows = rows_of(spark, [(1, "c", "y"), (3, "b", "y"), (None, "a", "y"), (4, "d", "y")]).select("*", F.col("id").alias(ORD))
+    accepted, refused = admit_inserts(rows, KEYS, target, checkpoint=lambda df: plans.append(df) or df.checkpoint())
+    assert shuffles_with(plans[0], "held") == 1
+    assert [r.id for r in accepted.collect()] == [4]
+    assert sorted(r.name for r in refused.collect()) == ["a", "b", "c"]
