@@ -15,7 +15,7 @@ import os
 import re
 from array import array
 from bisect import bisect_right
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import islice
@@ -37,6 +37,8 @@ LINE_WORDS = 256
 #: Steps that each search may take, fillings of a sequence that the first one tries, and lengths up to which the pieces
 #: that were left before are remembered.
 STEPS, FIRST_FILLINGS, REMEMBERED_LENGTHS = 3_000_000, 4, 64
+#: Sequences, counted from the last one, whose search for further fillings is kept in memory.
+OPEN_SEARCHES = 100
 #: Pieces of one length that one task numbers.
 NUMBERED_ROWS = 200_000
 
@@ -190,10 +192,22 @@ def _fewer_bins(counts: dict[int, int], capacity: int, best: list[tuple[Pattern,
         reached[pieces] = used
         return True
 
-    frames = [options()] if left else []
+    # The search for fillings of each sequence on the path and how many it has found. It holds all lengths left,
+    # so those of sequences far back are dropped, and repeated at no effort when the search returns to them.
+    frames = [[options(), 0]] if left else []
+
+    def next_option() -> tuple[Pattern, int] | None:
+        frame = frames[-1]
+        if frame[0] is None:
+            frame[0], steps, effort.steps = options(), effort.steps, math.inf
+            deque(islice(frame[0], frame[1]), maxlen=0)
+            effort.steps = steps
+        frame[1] += 1
+        return next(frame[0], None)
+
     try:
         while frames and fewest > bound:
-            step = next(frames[-1], None)
+            step = next_option()
             if step is None:
                 frames.pop()
                 if path:
@@ -202,7 +216,9 @@ def _fewer_bins(counts: dict[int, int], capacity: int, best: list[tuple[Pattern,
             change(step[0], -step[1])
             path.append(step)
             if worth_a_branch():
-                frames.append(options())
+                frames.append([options(), 0])
+                if len(frames) > OPEN_SEARCHES:
+                    frames[-1 - OPEN_SEARCHES][0] = None
                 continue
             if not left and used < fewest:
                 best, fewest = list(path), used

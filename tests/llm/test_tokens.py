@@ -2,6 +2,7 @@ import base64
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -136,6 +137,29 @@ def test_complete_bins_fill_forty_sequences_again():
         assert sum(n for _, n in complete_bins(Counter(pieces), 100)) == 40
 
 
+def test_searches_far_back_take_no_memory(monkeypatch):
+    monkeypatch.setattr(packing, "STEPS", 100_000)
+    rng = random.Random(0)
+    counts = {length: rng.randint(1, 2) for length in rng.sample(range(400, 1400), 900)}
+    tracemalloc.start()
+    complete_bins(counts, 2048)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 18_000_000
+
+
+def test_a_repeated_search_goes_on_where_it_was(monkeypatch):
+    monkeypatch.setattr(packing, "STEPS", 20_000)
+    for seed in range(20):
+        rng = random.Random(seed)
+        counts = Counter(rng.randint(15, 70) for _ in range(40))
+        plans = []
+        for kept in (1, 10 ** 6):
+            monkeypatch.setattr(packing, "OPEN_SEARCHES", kept)
+            plans.append(complete_bins(counts, 100))
+        assert plans[0] == plans[1]
+
+
 def test_packed_texts(spark, tables, monkeypatch):
     monkeypatch.setattr(packing, "NUMBERED_ROWS", 20)
     docs = spark.createDataFrame([(10_000 + i, t) for i, t in enumerate(TEXTS)] + [(9, "twice"), (9, "twice")],
